@@ -25,7 +25,8 @@ from countrylake.functions import (
     whitespace_tokens,
     year_to_date,
 )
-from countrylake.plans import analytics, datasets, views
+from countrylake.plans import analytics, datasets, refresh, views
+from countrylake.plans.published import Layout
 from countrylake.plans.regions import CRIME_INDICATORS, GULF_STATES, INDICATOR_METRICS
 from countrylake.session import read_table
 from countrylake.sources import indicators as indicator_source
@@ -274,20 +275,22 @@ def code_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def _coded_with_flags(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     lookup = _lookup(spark, folder)
-    flag = {"matched_column": "_matched"}
-    series = op.code_by_alias(datasets.series_dataset(_t(spark, folder, "series_wide")), lookup, "country", **flag)
+    by_alias = {"codes": op.broadcast_codes(lookup, "alias"), "matched_column": "_matched"}
+    series = op.attach_code(datasets.series_dataset(_t(spark, folder, "series_wide")), None, "country", **by_alias)
     return {
-        "global_terrorism_index": op.code_by_alias(
-            datasets.ranking_dataset(_t(spark, folder, "ranking_pages")), lookup, "country", **flag
+        "global_terrorism_index": op.attach_code(
+            datasets.ranking_dataset(_t(spark, folder, "ranking_pages")), None, "country", **by_alias
         ),
-        "global_terrorism_db": op.code_by_alias(
-            datasets.incident_dataset(_t(spark, folder, "incidents")).select("country_txt"), lookup, "country_txt", **flag
+        "global_terrorism_db": op.attach_code(
+            datasets.incident_dataset(_t(spark, folder, "incidents")).select("country_txt"), None, "country_txt",
+            **by_alias,
         ),
         "knoema_burglary": series.where(F.col("dataset") == "burglary"),
         "knoema_crime": series.where(F.col("dataset") == "crime"),
         "knoema_homicide": series.where(F.col("dataset") == "homicide"),
         "worldbank_crime_terror": op.code_by_name(
-            datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), lookup, "country", **flag
+            datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), lookup, "country",
+            matched_column="_matched",
         ),
     }
 
@@ -424,3 +427,61 @@ def incident_casualty_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_variables(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct series variables per dataset and country."""
     return analytics.approx_distinct_variables(_t(spark, folder, "series_wide"))
+
+
+# --- warehouse writes ---------------------------------------------------------------
+
+# An example user script for the SQL step: alias coverage of each canonical country.
+ALIAS_COVERAGE_SCRIPT = """
+CREATE OR REPLACE TEMPORARY VIEW alias_counts AS
+  SELECT canonical_name, count(*) AS aliases, count(DISTINCT alias) AS distinct_aliases
+  FROM country_name_mapping GROUP BY canonical_name;
+CREATE OR REPLACE TEMPORARY VIEW alias_coverage AS
+  SELECT c.id, c.name, c.iso3, coalesce(a.aliases, 0) AS aliases, coalesce(a.distinct_aliases, 0) AS distinct_aliases,
+         a.canonical_name IS NULL AS without_alias
+  FROM country_data c LEFT JOIN alias_counts a ON c.name = a.canonical_name;
+SELECT * FROM alias_coverage;
+"""
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every warehouse table and view from the raw inputs; one report row per object."""
+    return refresh.warehouse_refresh(spark, refresh.read_inputs(spark, folder), Layout())
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the tables up to date, then publish the regional views and count their rows."""
+    refresh.build_tables(spark, refresh.read_inputs(spark, folder), Layout())
+    return refresh.publish_views(spark, Layout())
+
+
+def probe_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dataset tables, then report whether each returns a row."""
+    inputs = refresh.read_inputs(spark, folder)
+    refresh.build_tables(spark, inputs, Layout(), only=refresh.DATASET_TABLES)
+    return refresh.probe_dataset_tables(spark, Layout())
+
+
+def replace_country_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Fully replace the country dimension table with the seeded countries and read it back."""
+    layout = Layout()
+    countries = seed_countries(_t(spark, folder, "countries"))
+    from countrylake.sinks.tables import replace_table
+    from countrylake.sources.seed import COUNTRY_REQUIRED
+
+    replace_table(countries, "country_data", layout.public, key=["id"], required=COUNTRY_REQUIRED)
+    return spark.table(f"{layout.public}.country_data")
+
+
+def alias_coverage_script(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a multi-statement SQL script over the seeded country tables."""
+    from countrylake.sinks.views import sql_file_transform
+
+    return sql_file_transform(
+        spark,
+        ALIAS_COVERAGE_SCRIPT,
+        {
+            "country_data": seed_countries(_t(spark, folder, "countries")),
+            "country_name_mapping": seed_aliases(_t(spark, folder, "country_aliases")),
+        },
+    )

@@ -31,6 +31,7 @@ from countrylake.operators.reshape import (
 from countrylake.operators.resolve import (
     alias_full_join,
     attach_code,
+    broadcast_codes,
     code_by_alias,
     code_by_name,
     country_lookup,
@@ -45,6 +46,7 @@ __all__ = [
     "allowlist_filter",
     "assert_constraints",
     "attach_code",
+    "broadcast_codes",
     "bounded_broadcast",
     "code_by_alias",
     "code_by_name",

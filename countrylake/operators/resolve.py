@@ -60,21 +60,33 @@ def code_table(lookup: DataFrame, match: str = ALIAS) -> DataFrame:
     )
 
 
+def broadcast_codes(lookup: DataFrame, match: str = ALIAS) -> DataFrame:
+    """The code table with a match flag, hinted for broadcast once its size is checked.
+
+    Build it once and pass it as ``codes`` to several ``attach_code`` calls to check
+    the size only once.
+    """
+    return bounded_broadcast(code_table(lookup, match).withColumn("_matched", F.lit(True)))
+
+
 def attach_code(
     df: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | None,
     name_column: str,
     match: str = ALIAS,
     code_column: str = "country_code",
     matched_column: str | None = None,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``code_column``: the ISO-3 code of the lookup entries matching the name.
 
     A left join against the broadcast code table: the row count never changes and
     unmatched rows get NULL.  ``matched_column``, when given, flags rows whose name
-    found an entry, even one whose code is NULL.
+    found an entry, even one whose code is NULL.  ``codes`` may carry a table built
+    by ``broadcast_codes`` in place of ``lookup``.
     """
-    codes = bounded_broadcast(code_table(lookup, match).withColumn("_matched", F.lit(True)))
+    if codes is None:
+        codes = broadcast_codes(lookup, match)
     joined = df.join(codes, df[name_column] == codes["_match_name"], "left")
     extra = [F.col("_iso3").alias(code_column)]
     if matched_column:
@@ -121,8 +133,11 @@ def unmatched_names(
     one row with name NULL.
     """
     parts = []
+    names_by_match: dict[str, DataFrame] = {}
     for label, (df, column, match) in sources.items():
-        names = bounded_broadcast(code_table(lookup, match).select("_match_name"))
+        if match not in names_by_match:
+            names_by_match[match] = bounded_broadcast(code_table(lookup, match).select("_match_name"))
+        names = names_by_match[match]
         misses = df.select(F.col(column).alias("name")).join(
             names, F.col("name") == names["_match_name"], "left_anti"
         )

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,7 @@ def replace_table(
     required: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     fingerprint: str | None = None,
+    properties: dict[str, str] | Callable[[str], dict[str, str]] | None = None,
 ) -> str:
     """Fully replace ``namespace.name`` with ``df``; returns the new physical version.
 
@@ -60,6 +61,9 @@ def replace_table(
     which is checked (readable; ``key`` unique and non-NULL; ``required`` columns
     non-NULL) and then swapped in.  On a failed check the staging table, made by
     this call, is dropped and the error is raised; the published table is untouched.
+    ``fingerprint`` and ``properties`` are stored on the published view;
+    ``properties`` may be a function of the staging table's name, computed from the
+    checked rows before the swap.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
@@ -74,10 +78,11 @@ def replace_table(
         if key:
             assert_constraints(written, key, required, name=f"{namespace}.{name}")
         written.limit(1).collect()
+        extra = properties(staging) if callable(properties) else dict(properties or {})
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    props = {VERSION_PROPERTY: version}
+    props = {VERSION_PROPERTY: version, **extra}
     if fingerprint:
         props[FINGERPRINT_PROPERTY] = fingerprint
     listed = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in props.items())
