@@ -9,6 +9,8 @@ way the warehouse uses them, and are what the command line runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from countrylake.functions import (
 from countrylake.plans import analytics, datasets, refresh, views
 from countrylake.plans.published import Layout
 from countrylake.plans.regions import CRIME_INDICATORS, GULF_STATES, INDICATOR_METRICS
-from countrylake.session import read_table
+from countrylake import streaming
+from countrylake.session import ensure_checkpoint_dir, read_table
 from countrylake.sources import indicators as indicator_source
 from countrylake.sources import series as series_source
 from countrylake.sources import sheets as sheet_source
@@ -485,3 +488,44 @@ def alias_coverage_script(spark: SparkSession, folder: str) -> DataFrame:
             "country_name_mapping": seed_aliases(_t(spark, folder, "country_aliases")),
         },
     )
+
+
+# --- streams ------------------------------------------------------------------------
+
+STREAM_NAMESPACE = "streams"
+
+
+def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """A table's Parquet files in ``folder`` read as a stream, a few files per micro-batch."""
+    schema = _t(spark, folder, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
+
+
+def _stream_checkpoint(spark: SparkSession, label: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{label}-{uuid.uuid4().hex}"
+
+
+def quake_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the seismic feed into the newest-report-per-event table and read it back."""
+    query = streaming.quake_stream_ingest(
+        _stream_of(spark, folder, "quake_feed"), STREAM_NAMESPACE, "quake_latest", _stream_checkpoint(spark, "quake")
+    )
+    query.awaitTermination()
+    return spark.table(f"{STREAM_NAMESPACE}.quake_latest")
+
+
+def payload_stream_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landed indicator payloads into the latest-page store and return its observations."""
+    query = streaming.payload_stream_flatten(
+        _stream_of(spark, folder, "indicator_payloads"),
+        STREAM_NAMESPACE,
+        "indicator_observations",
+        _stream_checkpoint(spark, "payloads"),
+    )
+    query.awaitTermination()
+    return streaming.payload_observations(spark, STREAM_NAMESPACE, "indicator_observations")

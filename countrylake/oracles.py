@@ -417,6 +417,20 @@ SELECT 'null_required', '{c}', NULL, count(*) FROM incidents WHERE "{c}" IS NULL
     )
 )
 
+QUAKE_STREAM_INGEST_SQL = """
+SELECT CAST(datetime AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS datetime, latitude, longitude, depth, mag, magtype, nst, gap,
+       dmin, rms, net, event_code, updated, place, type, horizontalerror, deptherror, magerror, magnst, status,
+       locationsource, magsource
+FROM quake_feed
+QUALIFY row_number() OVER (
+  PARTITION BY event_code ORDER BY CAST(updated AS TIMESTAMPTZ) DESC NULLS LAST, seq DESC) = 1"""
+
+PAYLOAD_STREAM_FLATTEN_SQL = _with(INDICATOR_CTES) + """
+SELECT indicator_id, page, o.indicator.value AS metric, o.country.value AS country,
+       CASE WHEN regexp_full_match(o.date, '[0-9]{4}') THEN make_date(TRY_CAST(o.date AS INTEGER), 1, 1) END AS year,
+       o.value AS value
+FROM page_obs"""
+
 # Query name -> DuckDB statement of its result.
 ORACLES = {
     "seed_dimension": SEED_DIMENSION_SQL,
@@ -469,4 +483,6 @@ ORACLES = {
     "regional_indicators": REGIONAL_INDICATORS_SQL,
     "regional_indicators_latest": REGIONAL_INDICATORS_LATEST_SQL,
     "incident_country_year_summary": INCIDENT_COUNTRY_YEAR_SUMMARY_SQL,
+    "quake_stream_ingest": QUAKE_STREAM_INGEST_SQL,
+    "payload_stream_flatten": PAYLOAD_STREAM_FLATTEN_SQL,
 }

@@ -1,0 +1,15 @@
+"""Incremental ingestion with Structured Streaming: the seismic feed and indicator payloads."""
+
+from countrylake.streaming.payloads import flatten_latest_pages, payload_observations, payload_stream_flatten
+from countrylake.streaming.quakes import quake_stream_ingest
+from countrylake.streaming.upsert import append_batch, stream_name, upsert_latest
+
+__all__ = [
+    "append_batch",
+    "flatten_latest_pages",
+    "payload_observations",
+    "payload_stream_flatten",
+    "quake_stream_ingest",
+    "stream_name",
+    "upsert_latest",
+]

@@ -60,6 +60,8 @@ JOBS = {
     "regional_indicators": jobs.regional_indicators,
     "regional_indicators_latest": jobs.regional_indicators_latest,
     "incident_country_year_summary": jobs.incident_country_year_summary,
+    "quake_stream_ingest": jobs.quake_stream_ingest,
+    "payload_stream_flatten": jobs.payload_stream_flatten,
 }
 
 ORDERED = {"multi_key_sort"}
