@@ -510,22 +510,26 @@ def _stream_checkpoint(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{label}-{uuid.uuid4().hex}"
 
 
+def _stream_table(label: str, folder: str) -> str:
+    """One keyed table per input folder, so streams over different inputs never mix."""
+    return f"{label}_{streaming.stream_name(folder)}"
+
+
 def quake_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the seismic feed into the newest-report-per-event table and read it back."""
+    table = _stream_table("quake_latest", folder)
     query = streaming.quake_stream_ingest(
-        _stream_of(spark, folder, "quake_feed"), STREAM_NAMESPACE, "quake_latest", _stream_checkpoint(spark, "quake")
+        _stream_of(spark, folder, "quake_feed"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, "quake")
     )
     query.awaitTermination()
-    return spark.table(f"{STREAM_NAMESPACE}.quake_latest")
+    return spark.table(f"{STREAM_NAMESPACE}.{table}")
 
 
 def payload_stream_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed indicator payloads into the latest-page store and return its observations."""
+    table = _stream_table("indicator_observations", folder)
     query = streaming.payload_stream_flatten(
-        _stream_of(spark, folder, "indicator_payloads"),
-        STREAM_NAMESPACE,
-        "indicator_observations",
-        _stream_checkpoint(spark, "payloads"),
+        _stream_of(spark, folder, "indicator_payloads"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, "payloads")
     )
     query.awaitTermination()
-    return streaming.payload_observations(spark, STREAM_NAMESPACE, "indicator_observations")
+    return streaming.payload_observations(spark, STREAM_NAMESPACE, table)
