@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countrylake.operators.columns import normalize_schema
+from countrylake.session import ship_to_executors
 
 CSV_SUFFIXES = (".csv",)
 WORKBOOK_SUFFIXES = (".xlsx",)
@@ -160,6 +161,7 @@ def workbook_grid(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     _check_suffix(paths, WORKBOOK_SUFFIXES)
+    ship_to_executors(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
     n = max(1, files.select("path").count())
     return files.select("path", "content").repartition(n, "path").mapInPandas(_grid_batches, GRID_SCHEMA)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countrylake.session import ensure_checkpoint_dir
+from countrylake.session import ensure_checkpoint_dir, ship_to_executors
 
 ANSWER_SCHEMA = "indicator_id string, page int, http_status int, payload string"
 OBSERVATIONS = (
@@ -129,6 +129,7 @@ def http_transport(url_template: str, quota: int = 4, timeout: float = 60.0) ->
             )
 
     def transport(requests: DataFrame) -> DataFrame:
+        ship_to_executors(requests.sparkSession)
         return requests.repartition(quota).mapInPandas(fetch, ANSWER_SCHEMA)
 
     return transport

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countrylake.session import ship_to_executors
+
 PAGE_SCHEMA = "path string, page_no int, text string"
 
 Extractor = Callable[[bytes], list[str]]
@@ -40,7 +42,8 @@ def page_scan(
     executors; ``pages`` (default all) selects page numbers, and the selection is a
     Spark filter after extraction.  One output row per kept page.
     """
-    reader = spark.read.format("binaryFile")
+    ship_to_executors(spark)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path if isinstance(path, str) else list(path)).select("path", "content")
