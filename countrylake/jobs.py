@@ -250,6 +250,21 @@ def tagged_union(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def normalize_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The incident export with names folded to lower case and storage types."""
+    return op.normalize_schema(_t(spark, folder, "incidents"))
+
+
+def drop_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """The incident export without its event id, approximate date and resolution columns."""
+    return op.drop_by_position(_t(spark, folder, "incidents"), datasets.INCIDENT_DROPPED_POSITIONS)
+
+
+def drop_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The normalised incident export without the 24 columns the loaded table leaves out."""
+    return op.drop_by_name(op.normalize_schema(_t(spark, folder, "incidents")), datasets.INCIDENT_DROPPED_COLUMNS)
+
+
 def select_rename(spark: SparkSession, folder: str) -> DataFrame:
     """Every incident with the published column set and readable names."""
     return views.incident_columns(datasets.incident_dataset(_t(spark, folder, "incidents")))
