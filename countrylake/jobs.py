@@ -213,7 +213,8 @@ def latest_period_per_group(spark: SparkSession, folder: str) -> DataFrame:
 def join_latest_period(spark: SparkSession, folder: str) -> DataFrame:
     """Regional indicator rows lying in their metric's latest year."""
     rows = _regional_indicator_input(spark, folder)
-    return op.join_latest_period(rows, op.latest_period_per_group(rows, "metric", "year"), "metric", "year")
+    latest = op.latest_period_per_group(rows, "metric", "year")
+    return op.join_latest_period(rows, latest, "metric", "year", max_groups=len(INDICATOR_METRICS))
 
 
 def distinct_on_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,11 +292,15 @@ def code_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return _indicators_coded(spark, folder)
 
 
-def _coded_with_flags(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def match_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per coded table whose country name found a lookup entry.
+
+    The three series tables come from one export, so they are counted in one
+    aggregation by dataset instead of three passes over it.
+    """
     lookup = _lookup(spark, folder)
     by_alias = {"codes": op.broadcast_codes(lookup, "alias"), "matched_column": "_matched"}
-    series = op.attach_code(datasets.series_dataset(_t(spark, folder, "series_wide")), None, "country", **by_alias)
-    return {
+    coded = {
         "global_terrorism_index": op.attach_code(
             datasets.ranking_dataset(_t(spark, folder, "ranking_pages")), None, "country", **by_alias
         ),
@@ -303,19 +308,22 @@ def _coded_with_flags(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             datasets.incident_dataset(_t(spark, folder, "incidents")).select("country_txt"), None, "country_txt",
             **by_alias,
         ),
-        "knoema_burglary": series.where(F.col("dataset") == "burglary"),
-        "knoema_crime": series.where(F.col("dataset") == "crime"),
-        "knoema_homicide": series.where(F.col("dataset") == "homicide"),
         "worldbank_crime_terror": op.code_by_name(
             datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), lookup, "country",
             matched_column="_matched",
         ),
     }
-
-
-def match_count_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per coded table whose country name found a lookup entry."""
-    return op.match_count_audit(_coded_with_flags(spark, folder))
+    series = op.attach_code(
+        datasets.series_dataset(_t(spark, folder, "series_wide")).select("dataset", "country"),
+        None, "country", **by_alias,
+    )
+    per_dataset = series.groupBy("dataset").agg(F.count_if("_matched").alias("updated_rows"))
+    tags = spark.createDataFrame([(d,) for d in datasets.SERIES_DATASETS], "dataset string")
+    series_counts = tags.join(F.broadcast(per_dataset), "dataset", "left").select(
+        F.concat(F.lit("knoema_"), F.col("dataset")).alias("table_name"),
+        F.coalesce(F.col("updated_rows"), F.lit(0)).cast("long").alias("updated_rows"),
+    )
+    return op.match_count_audit(coded).unionByName(series_counts)
 
 
 def unmatched_country_names(spark: SparkSession, folder: str) -> DataFrame:

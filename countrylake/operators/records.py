@@ -59,13 +59,16 @@ def join_latest_period(
     group: str = "metric",
     period: str = "year",
     latest_column: str = "latest_year",
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Keep every row whose period equals its group's latest period.
 
-    ``latest`` has one row per group, so it is broadcast after a size check.  Rows
-    with a NULL period never match.
+    ``latest`` has one row per group, so it is broadcast: directly when the caller
+    knows the number of groups is at most ``max_groups`` (an allow-list of groups, for
+    instance), else after counting it.  Rows with a NULL period never match.
     """
-    small = bounded_broadcast(latest.select(F.col(group).alias("_g"), F.col(latest_column).alias("_p")))
+    small = latest.select(F.col(group).alias("_g"), F.col(latest_column).alias("_p"))
+    small = F.broadcast(small) if max_groups is not None else bounded_broadcast(small)
     joined = df.join(small, (df[group] == small["_g"]) & (df[period] == small["_p"]), "inner")
     return joined.select(*[df[c] for c in df.columns])
 

@@ -168,7 +168,7 @@ def regional_indicators_latest(
     """
     kept = _regional_indicator_rows(indicators, countries, metrics)
     latest = latest_period_per_group(kept, "metric", "year")
-    rows = join_latest_period(kept, latest, "metric", "year")
+    rows = join_latest_period(kept, latest, "metric", "year", max_groups=len(metrics))
     return rows.select(
         "country",
         "country_code",
