@@ -22,6 +22,7 @@ from countrylake.operators.checks import assert_constraints
 
 VERSION_PROPERTY = "countrylake.version"
 FINGERPRINT_PROPERTY = "countrylake.fingerprint"
+PRIMARY_KEY_PROPERTY = "countrylake.primary_key"
 
 
 def sql_literal(value: str) -> str:
@@ -61,6 +62,7 @@ def replace_table(
     which is checked (readable; ``key`` unique and non-NULL; ``required`` columns
     non-NULL) and then swapped in.  On a failed check the staging table, made by
     this call, is dropped and the error is raised; the published table is untouched.
+    A checked ``key`` is recorded as the table's primary key property.
     ``fingerprint`` and ``properties`` are stored on the published view;
     ``properties`` may be a function of the staging table's name, computed from the
     checked rows before the swap.
@@ -83,6 +85,8 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     props = {VERSION_PROPERTY: version, **extra}
+    if key:
+        props[PRIMARY_KEY_PROPERTY] = ",".join(key)
     if fingerprint:
         props[FINGERPRINT_PROPERTY] = fingerprint
     listed = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in props.items())

@@ -62,6 +62,9 @@ def test_refresh_publishes_views_equal_to_the_jobs_and_is_repeatable(spark):
         assert rows_of(spark.table(f"{layout.public}.{view}")) == rows_of(job(spark, folder)), view
     audit = {r["table_name"]: r["updated_rows"] for r in jobs.match_count_audit(spark, folder).collect()}
     assert {k: first[k][3] for k in audit} == audit
+    from countrylake.sinks.tables import PRIMARY_KEY_PROPERTY, table_property
+
+    assert table_property(spark, f"{layout.external}.unodc_homicide", PRIMARY_KEY_PROPERTY) == "id"
     ids = spark.table(f"{layout.external}.unodc_homicide").select("id")
     assert sorted(r[0] for r in ids.collect()) == list(range(1, ids.count() + 1))
     versions_before = {t.name for t in spark.catalog.listTables(layout.external)}
@@ -195,3 +198,12 @@ def test_plans_broadcast_the_lookup_and_push_filters(spark):
         plan = _plan(job(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
         assert "Window" not in plan  # no single-partition window over fact rows
+
+
+def test_wide_series_scan_names_a_missing_dimension(spark):
+    from countrylake.sources.series import MissingDimension, wide_series_scan
+
+    df = spark.createDataFrame([("a", 1.0, "u")], "country string, d2000_01_01 double, unit string")
+    with pytest.raises(MissingDimension, match="'dataset'"):
+        wide_series_scan(df)
+    assert wide_series_scan(df, ["country"]).columns == ["country", "d2000_01_01"]
