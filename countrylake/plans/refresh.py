@@ -33,6 +33,7 @@ from countrylake.sinks.tables import (
     table_property,
 )
 from countrylake.sinks.views import publish_view
+from countrylake.sources.indicators import empty_answers
 from countrylake.sources.seed import COUNTRY_REQUIRED, seed_aliases, seed_countries
 
 RAW_TABLES = (
@@ -67,6 +68,7 @@ class TableSpec:
     key: Sequence[str] = ()
     required: Sequence[str] = ()
     match: tuple[str, str] | None = None  # (name column, "alias" or "name")
+    reported: bool = True
 
 
 def _file_signature(spark: SparkSession, df: DataFrame) -> list:
@@ -129,6 +131,9 @@ def table_specs(inputs: Mapping[str, DataFrame], layout: Layout) -> list[TableSp
         TableSpec("worldbank_crime_terror", ext,
                   lambda: attach_code(datasets.indicator_dataset(inputs["indicator_payloads"]), lookup, "country", NAME),
                   ["indicator_payloads", *seed], match=("country", NAME)),
+        TableSpec("worldbank_payload_issues", ext,
+                  lambda: empty_answers(inputs["indicator_payloads"]).drop("payload"),
+                  ["indicator_payloads"], keyed=False, reported=False),
         TableSpec("knoema_burglary", ext, series("burglary"), ["series_wide", *seed], match=("location", ALIAS)),
         TableSpec("knoema_homicide", ext, series("homicide"), ["series_wide", *seed], match=("country", ALIAS)),
         TableSpec("knoema_crime", ext, series("crime"), ["series_wide", *seed], match=("country", ALIAS)),
@@ -166,6 +171,8 @@ def build_tables(
                 key = ["id"]
             replace_table(df, spec.name, spec.namespace, key=key or None, required=spec.required,
                           fingerprint=fp, properties=_counts(spark, spec, lookup))
+        if not spec.reported:
+            continue
         matched = table_property(spark, full, MATCHED_PROPERTY)
         report.append(
             {
