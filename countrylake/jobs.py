@@ -58,23 +58,30 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.lookup_from_seed(_t(spark, folder, "countries"), _t(spark, folder, "country_aliases"))
 
 
+def _codes(spark: SparkSession, folder: str, match: str) -> DataFrame:
+    """The broadcast code table, its size bounded by the seed lists' row counts."""
+    countries, aliases = _t(spark, folder, "countries"), _t(spark, folder, "country_aliases")
+    bound = op.lookup_row_bound(countries, aliases)
+    return op.broadcast_codes(datasets.lookup_from_seed(countries, aliases), match, row_bound=bound)
+
+
 def _ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
     return op.ranking_text_table(_t(spark, folder, "ranking_pages"))
 
 
 def _indicators_coded(spark: SparkSession, folder: str) -> DataFrame:
     rows = datasets.indicator_dataset(_t(spark, folder, "indicator_payloads"))
-    return op.code_by_name(rows, _lookup(spark, folder), "country")
+    return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "name"))
 
 
 def _incidents_coded(spark: SparkSession, folder: str) -> DataFrame:
     rows = datasets.incident_dataset(_t(spark, folder, "incidents"))
-    return op.code_by_alias(rows, _lookup(spark, folder), "country_txt")
+    return op.attach_code(rows, None, "country_txt", codes=_codes(spark, folder, "alias"))
 
 
 def _series_coded(spark: SparkSession, folder: str) -> DataFrame:
     rows = datasets.series_dataset(_t(spark, folder, "series_wide"))
-    return op.code_by_alias(rows, _lookup(spark, folder), "country")
+    return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "alias"))
 
 
 def _regional_indicator_input(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +291,7 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 def code_by_alias(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking rows with ISO-3 codes matched through aliases."""
     rows = datasets.ranking_dataset(_t(spark, folder, "ranking_pages"))
-    return op.code_by_alias(rows, _lookup(spark, folder), "country")
+    return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "alias"))
 
 
 def code_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,8 +305,7 @@ def match_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     The three series tables come from one export, so they are counted in one
     aggregation by dataset instead of three passes over it.
     """
-    lookup = _lookup(spark, folder)
-    by_alias = {"codes": op.broadcast_codes(lookup, "alias"), "matched_column": "_matched"}
+    by_alias = {"codes": _codes(spark, folder, "alias"), "matched_column": "_matched"}
     coded = {
         "global_terrorism_index": op.attach_code(
             datasets.ranking_dataset(_t(spark, folder, "ranking_pages")), None, "country", **by_alias
@@ -308,9 +314,9 @@ def match_count_audit(spark: SparkSession, folder: str) -> DataFrame:
             datasets.incident_dataset(_t(spark, folder, "incidents")).select("country_txt"), None, "country_txt",
             **by_alias,
         ),
-        "worldbank_crime_terror": op.code_by_name(
-            datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), lookup, "country",
-            matched_column="_matched",
+        "worldbank_crime_terror": op.attach_code(
+            datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), None, "country",
+            codes=_codes(spark, folder, "name"), matched_column="_matched",
         ),
     }
     series = op.attach_code(
@@ -336,6 +342,7 @@ def unmatched_country_names(spark: SparkSession, folder: str) -> DataFrame:
             "indicators": (datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), "country", "name"),
         },
         _lookup(spark, folder),
+        op.lookup_row_bound(_t(spark, folder, "countries"), _t(spark, folder, "country_aliases")),
     )
 
 

@@ -35,6 +35,7 @@ from countrylake.operators.resolve import (
     code_by_alias,
     code_by_name,
     country_lookup,
+    lookup_row_bound,
     match_count_audit,
     unmatched_names,
 )
@@ -63,6 +64,7 @@ __all__ = [
     "key_constraint_check",
     "latest_period_per_group",
     "latest_record_per_key",
+    "lookup_row_bound",
     "match_count_audit",
     "matrix_to_series",
     "melt_series",

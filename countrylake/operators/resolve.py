@@ -60,13 +60,22 @@ def code_table(lookup: DataFrame, match: str = ALIAS) -> DataFrame:
     )
 
 
-def broadcast_codes(lookup: DataFrame, match: str = ALIAS) -> DataFrame:
+def lookup_row_bound(countries: DataFrame, aliases: DataFrame) -> int:
+    """An upper bound on the rows of any code table built from these seed lists.
+
+    A code table has one row per distinct name, and every name is a country name or
+    an alias, so it has at most as many rows as both lists together.
+    """
+    return countries.count() + aliases.count()
+
+
+def broadcast_codes(lookup: DataFrame, match: str = ALIAS, row_bound: int | None = None) -> DataFrame:
     """The code table with a match flag, hinted for broadcast once its size is checked.
 
     Build it once and pass it as ``codes`` to several ``attach_code`` calls to check
-    the size only once.
+    the size only once; ``row_bound`` (see ``lookup_row_bound``) spares the count.
     """
-    return bounded_broadcast(code_table(lookup, match).withColumn("_matched", F.lit(True)))
+    return bounded_broadcast(code_table(lookup, match).withColumn("_matched", F.lit(True)), row_bound=row_bound)
 
 
 def attach_code(
@@ -123,7 +132,7 @@ def match_count_audit(coded: Mapping[str, DataFrame], matched_column: str = "_ma
 
 
 def unmatched_names(
-    sources: Mapping[str, tuple[DataFrame, str, str]], lookup: DataFrame
+    sources: Mapping[str, tuple[DataFrame, str, str]], lookup: DataFrame, row_bound: int | None = None
 ) -> DataFrame:
     """``(source, name, rows)`` for names that match no lookup entry exactly.
 
@@ -136,7 +145,9 @@ def unmatched_names(
     names_by_match: dict[str, DataFrame] = {}
     for label, (df, column, match) in sources.items():
         if match not in names_by_match:
-            names_by_match[match] = bounded_broadcast(code_table(lookup, match).select("_match_name"))
+            names_by_match[match] = bounded_broadcast(
+                code_table(lookup, match).select("_match_name"), row_bound=row_bound
+            )
         names = names_by_match[match]
         misses = df.select(F.col(column).alias("name")).join(
             names, F.col("name") == names["_match_name"], "left_anti"
