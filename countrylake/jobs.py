@@ -62,7 +62,8 @@ def _codes(spark: SparkSession, folder: str, match: str) -> DataFrame:
     """The broadcast code table, its size bounded by the seed lists' row counts."""
     countries, aliases = _t(spark, folder, "countries"), _t(spark, folder, "country_aliases")
     bound = op.lookup_row_bound(countries, aliases)
-    return op.broadcast_codes(datasets.lookup_from_seed(countries, aliases), match, row_bound=bound)
+    codes = op.seed_code_table(seed_countries(countries), seed_aliases(aliases), match, row_bound=bound)
+    return op.bounded_broadcast(codes.withColumn("_matched", F.lit(True)), row_bound=bound)
 
 
 def _ranking_lines(spark: SparkSession, folder: str) -> DataFrame:

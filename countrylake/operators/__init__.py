@@ -37,6 +37,7 @@ from countrylake.operators.resolve import (
     country_lookup,
     lookup_row_bound,
     match_count_audit,
+    seed_code_table,
     unmatched_names,
 )
 from countrylake.operators.unions import concat_batches, tagged_union
@@ -73,6 +74,7 @@ __all__ = [
     "normalize_schema",
     "ranking_text_table",
     "rename_columns",
+    "seed_code_table",
     "select_rename",
     "series_to_matrix",
     "surrogate_key",

@@ -60,6 +60,33 @@ def code_table(lookup: DataFrame, match: str = ALIAS) -> DataFrame:
     )
 
 
+def seed_code_table(
+    countries: DataFrame, aliases: DataFrame, match: str = ALIAS, row_bound: int | None = None
+) -> DataFrame:
+    """The same table as ``code_table(country_lookup(countries, aliases), match)``, built
+    without the full outer join.
+
+    By canonical name it is the countries alone.  By alias it is every alias with the
+    code of its country (NULL when the canonical name is no country), plus every
+    country that has no alias, under its own name.  Both joins broadcast the other
+    seed list, whose size ``row_bound`` proves (else it is counted).
+    """
+    c = countries.select(F.col("name").alias("_name"), F.col("iso3").alias("_code"))
+    if match == NAME:
+        pairs = c.select(F.col("_name").alias("_match_name"), "_code")
+    else:
+        a = aliases.select("canonical_name", "alias")
+        named = a.join(bounded_broadcast(c, row_bound=row_bound), a["canonical_name"] == c["_name"], "left")
+        via_alias = named.select(coalesce_name("alias", "_name").alias("_match_name"), "_code")
+        lonely = c.join(
+            bounded_broadcast(a.select("canonical_name"), row_bound=row_bound),
+            c["_name"] == a["canonical_name"],
+            "left_anti",
+        )
+        pairs = via_alias.unionByName(lonely.select(F.col("_name").alias("_match_name"), "_code"))
+    return pairs.where(F.col("_match_name").isNotNull()).groupBy("_match_name").agg(F.min("_code").alias("_iso3"))
+
+
 def lookup_row_bound(countries: DataFrame, aliases: DataFrame) -> int:
     """An upper bound on the rows of any code table built from these seed lists.
 

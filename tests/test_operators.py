@@ -246,3 +246,14 @@ def test_regional_series_latest_skips_missing_newest(spark):
     assert latest == [("burglary", "OMN", "Oman", "Burglary count", dt.date(2019, 1, 1), 4.0)]
     history = {tuple(r) for r in views.regional_series_history(rows).collect()}
     assert set(latest) <= history and ("burglary", "OMN", "Oman", "Burglary count", dt.date(2018, 1, 1), 3.0) in history
+
+
+@pytest.mark.parametrize("match", ["alias", "name"])
+def test_seed_code_table_equals_the_reduced_lookup(spark, match):
+    from countrylake.operators.resolve import code_table
+
+    c, a = countries(spark), aliases(spark)
+    a = a.unionByName(spark.createDataFrame([("Oman", "Oman"), ("Qatar", "Katar")], "canonical_name string, alias string"))
+    direct = {tuple(r) for r in op.seed_code_table(c, a, match).collect()}
+    reduced = {tuple(r) for r in code_table(op.country_lookup(c, a), match).collect()}
+    assert direct == reduced and direct
