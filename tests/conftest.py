@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test data folders."""
+"""Shared fixtures: one local Spark session and a scratch folder per test."""
 
 from __future__ import annotations
 
@@ -11,13 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(scale: str) -> str:
-    """The folder of raw tables at one scale, such as ``sf0.01``, or the ``odd`` copy."""
-    return os.path.join(DATA_ROOT, scale)
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from pyspark.sql import functions as F
 
 from countrylake import jobs

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from rowsets import assert_same_rows
 
 from countrylake import jobs

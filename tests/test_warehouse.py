@@ -9,7 +9,7 @@ import zipfile
 from collections import Counter
 
 import pytest
-from conftest import data_folder
+from folders import data_folder
 from pyspark.sql import functions as F
 
 from countrylake import jobs
