@@ -431,6 +431,26 @@ SELECT indicator_id, page, o.indicator.value AS metric, o.country.value AS count
        o.value AS value
 FROM page_obs"""
 
+# Floating incident columns that the loaded table keeps; NaN in them becomes NULL.
+_INCIDENT_KEPT_DOUBLES = (
+    "latitude", "longitude", "specificity", "doubtterr", "multiple", "targsubtype1", "natlty1", "guncertain1",
+    "weapsubtype1", "nkill", "nkillus", "nkillter", "nwound", "nwoundus", "nwoundte", "propextent", "propvalue",
+)
+_INCIDENT_EXCLUDED = (
+    "eventid", "approxdate", "resolution", "iyear", "imonth", "iday", "extended", "alternative", "compclaim",
+    "attacktype2", "attacktype3", "targtype2", "targsubtype2", "natlty2", "targtype3", "targsubtype3", "natlty3",
+    "guncertain2", "guncertain3", "claimmode3", "nperps", "nperpcap", "claimed", "claimmode", "claim2", "claim3",
+    "claimmode2",
+)
+
+INCIDENT_DATASET_SQL = (
+    "SELECT * EXCLUDE (" + ", ".join(_INCIDENT_EXCLUDED) + ") REPLACE ("
+    + ", ".join(f"{_nan_null(c)} AS {c}" for c in _INCIDENT_KEPT_DOUBLES)
+    + """),
+  make_date(iyear, CASE WHEN imonth = 0 THEN 1 ELSE imonth END, CASE WHEN iday = 0 THEN 1 ELSE iday END) AS eventdate
+FROM incidents"""
+)
+
 # Query name -> DuckDB statement of its result.
 ORACLES = {
     "seed_dimension": SEED_DIMENSION_SQL,
@@ -471,6 +491,7 @@ ORACLES = {
     "sheet_grid_scan": SHEET_GRID_SCAN_SQL,
     "earthquake_dataset": EARTHQUAKE_DATASET_SQL,
     "crime_stats_dataset": CRIME_STATS_DATASET_SQL,
+    "incident_dataset": INCIDENT_DATASET_SQL,
     "ranking_dataset": RANKING_DATASET_SQL,
     "indicator_dataset": INDICATOR_DATASET_SQL,
     "series_dataset": SERIES_DATASET_SQL,
