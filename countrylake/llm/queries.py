@@ -14,6 +14,7 @@ from countrylake.llm.mixing import mix_sources
 from countrylake.llm.packing import default_vocabulary, pack_documents
 from countrylake.llm.personal import KINDS, find_personal_data, fit_personal_data_model
 from countrylake.llm.quality import THRESHOLD, fit_quality_model, score_quality
+from countrylake.llm.vectors import near_duplicate_vectors
 from countrylake.session import read_table
 
 
@@ -70,7 +71,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     found = find_personal_data(documents, fit_personal_data_model(documents))
-    counts = {f"n_{k}": F.size(F.filter("certain", lambda s, k=k: s["kind"] == k)).cast("long") for k in KINDS[:4]}
+    kinds = F.col("certain.kind")
+    counts = {f"n_{k}": (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long") for k in KINDS[:4]}
     return found.select(
         "doc_id", *[c.alias(name) for name, c in counts.items()],
         F.sha2(_listed("certain").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"),
@@ -79,3 +81,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of embeddings of one label whose cosine similarity is at least 0.98."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
