@@ -43,7 +43,7 @@ def remove_shared_lines(
     shared = shared_lines(documents, site_column, text_column, min_sites).select("line").checkpoint()
     lines = F.split(F.col(text_column).cast("string"), "\n")
     hits = (
-        documents.select(F.col(id_column).alias("_id"), F.explode(F.transform(lines, F.xxhash64)).alias("line"))
+        documents.select(F.col(id_column).alias("_id"), F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line"))
         .join(shared, "line")
         .groupBy("_id")
         .agg(F.collect_set("line").alias("_drop"))
