@@ -11,12 +11,13 @@ from countrylake.session import ensure_checkpoint_dir
 def connected_components(links: DataFrame) -> DataFrame:
     """Links (a, b) of long ids to one row (node, component) per linked node; component is its smallest reachable id.
 
-    Each step shrinks every path to at most two thirds, so the number of steps grows with the logarithm of
-    the longest path. Minima combine before the shuffle and joins read materialised tables, which lets Spark split a
-    hub's partition. Null ends and self-links are ignored.
+    Neighbours are ranked by a reversible hash of their ids, so even a path in the order of its ids shrinks by a share
+    in each step and the number of steps grows with the logarithm of its length. Minima combine before the shuffle and
+    joins read materialised tables, which lets Spark split a hub's partition. Null ends and self-links are ignored.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    edges = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     labels = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -44,4 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .checkpoint()
         )
         if edges.isEmpty():
-            return labels
+            break
+    named = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("node", F.xxhash64("id"))
+    named = named.join(labels, "node").select("id", "component").checkpoint()
+    least = named.groupBy("component").agg(F.min("id").alias("least")).checkpoint()
+    return named.join(least, "component").select(F.col("id").alias("node"), F.col("least").alias("component"))
