@@ -24,7 +24,7 @@ def shared_lines(
         .checkpoint()
     )
     near = spread.where(F.col("sites") < 2 * min_sites).select("line")
-    exact = lines.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    exact = lines.distinct().join(near, "line", "left_semi").groupBy("line").agg(F.count("*").alias("sites"))
     return spread.where(F.col("sites") >= 2 * min_sites).unionByName(exact.where(F.col("sites") >= min_sites))
 
 
