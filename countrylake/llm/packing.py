@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from countrylake.session import ensure_checkpoint_dir
 
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-_GROUP_PIECES = 20_000  # short pieces that one task packs together
+_GROUP_DOCUMENTS = 6_000  # documents, on average, whose pieces one task packs together
 
 
 @lru_cache(maxsize=2)
@@ -108,14 +108,14 @@ def pack_documents(
 
     Documents are tokenised with the byte-level rank file `vocabulary`, end with `end_id`, and are cut into full
     windows; the rest of each goes, by best-fit decreasing, into the tightest open sequence. Pieces are dealt to tasks
-    of about twenty thousand, each of which packs alone, so the work is independent and repeatable.
+    of some thousand documents, each of which packs alone, so the work is independent and repeatable.
 
     Returns one row per piece: doc_id, start, length, doc_tokens, ids (little-endian unsigned 32-bit), sequence_id,
     offset. Null text counts as empty and gives the end token alone; repeated rows are packed once each.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    parts = max(1, round(texts.count() / _GROUP_PIECES))
+    parts = max(1, round(texts.count() / _GROUP_DOCUMENTS))
     pieces = texts.mapInPandas(
         _tokenized_pieces(vocabulary, window, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
