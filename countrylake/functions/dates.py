@@ -69,14 +69,18 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
     return F.when(all_parts & value.isNull(), F.raise_error(message)).otherwise(value)
 
 
+_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s?(Z|[+-]\d{2}(:?\d{2})?)\s*$"
+
+
 def normalize_timestamp(c: Column | str, strict: bool = True) -> Column:
     """Wall-clock time in UTC, without zone, of ISO text carrying a UTC offset or ``Z``.
 
     ``2023-02-21T10:00:00+03:00`` gives ``2023-02-21 07:00:00``; fractional seconds
-    are kept.  The result does not depend on the session time zone.
+    are kept.  The result does not depend on the session time zone.  Text without a full
+    date, a time and an offset does not parse.
     """
     text = _col(c)
-    instant = text.try_cast("timestamp")
+    instant = F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
     value = F.when(instant.isNotNull(), wall_clock)
     return _strict(value, text, strict, "a timestamp")

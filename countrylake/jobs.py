@@ -9,8 +9,6 @@ way the warehouse uses them, and are what the command line runs.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -527,18 +525,39 @@ STREAM_NAMESPACE = "streams"
 
 
 def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files in ``folder`` read as a stream, a few files per micro-batch."""
-    schema = _t(spark, folder, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A table's Parquet files read as a stream, a few files per micro-batch.
+
+    A table is a folder of part files or, as small ones are, a single file, which a stream can only find by name.
+    """
+    stream = spark.readStream.schema(_t(spark, folder, name).schema).option("maxFilesPerTrigger", files_per_batch)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    files, path = _file_system(spark, table)
+    if files.getFileStatus(path).isDirectory():
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _stream_checkpoint(spark: SparkSession, label: str) -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{label}-{uuid.uuid4().hex}"
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def _stream_checkpoint(spark: SparkSession, table: str) -> str:
+    """Where a stream records its progress: beside its table, so that a later run resumes.
+
+    When the table is missing, the stream starts anew in the next numbered folder.
+    """
+    base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{STREAM_NAMESPACE}_progress/{table}"
+    number = 0
+    while True:
+        files, path = _file_system(spark, f"{base}/{number + 1}")
+        if not files.exists(path):
+            break
+        number += 1
+    if number == 0 or not spark.catalog.tableExists(f"{STREAM_NAMESPACE}.{table}"):
+        number += 1
+    return f"{base}/{number}"
 
 
 def _stream_table(label: str, folder: str) -> str:
@@ -550,7 +569,7 @@ def quake_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the seismic feed into the newest-report-per-event table and read it back."""
     table = _stream_table("quake_latest", folder)
     query = streaming.quake_stream_ingest(
-        _stream_of(spark, folder, "quake_feed"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, "quake")
+        _stream_of(spark, folder, "quake_feed"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, table)
     )
     query.awaitTermination()
     return spark.table(f"{STREAM_NAMESPACE}.{table}")
@@ -560,7 +579,7 @@ def payload_stream_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed indicator payloads into the latest-page store and return its observations."""
     table = _stream_table("indicator_observations", folder)
     query = streaming.payload_stream_flatten(
-        _stream_of(spark, folder, "indicator_payloads"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, "payloads")
+        _stream_of(spark, folder, "indicator_payloads"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, table)
     )
     query.awaitTermination()
     return streaming.payload_observations(spark, STREAM_NAMESPACE, table)

@@ -27,7 +27,7 @@ def key_constraint_check(
     """
     key = list(key)
     key_name = ",".join(key)
-    complete = F.lit(True)
+    complete = F.lit(bool(key))
     for k in key:
         complete = complete & F.col(k).isNotNull()
     key_text = F.concat_ws(",", *[F.col(k).cast("string") for k in key])

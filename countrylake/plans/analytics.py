@@ -14,8 +14,8 @@ from countrylake.functions.numbers import nan_to_null
 
 # percentile_approx accuracy: rank error at most n / accuracy, i.e. 0.01% of n.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+# Base-2 logarithm of the distinct-count sketch's registers; small counts are exact, large ones within about 1%.
+DISTINCT_LG_REGISTERS = 14
 
 
 def incident_country_year_summary(incidents: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def incident_casualty_quantiles(incidents: DataFrame, accuracy: int = QUANTILE_A
     )
 
 
-def approx_distinct_variables(series: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_variables(series: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Approximate number of distinct variables per dataset and country of the exports."""
     return series.groupBy("dataset", "country").agg(
-        F.approx_count_distinct("variable", rsd).alias("variables")
+        F.hll_sketch_estimate(F.hll_sketch_agg("variable", F.lit(lg_registers))).alias("variables")
     )

@@ -77,8 +77,8 @@ def replace_table(
     writer.saveAsTable(staging)
     try:
         written = spark.table(staging)
-        if key:
-            assert_constraints(written, key, required, name=f"{namespace}.{name}")
+        if key or required:
+            assert_constraints(written, key or (), required, name=f"{namespace}.{name}")
         written.limit(1).collect()
         extra = properties(staging) if callable(properties) else dict(properties or {})
     except Exception:

@@ -46,8 +46,8 @@ def csv_scan(
     """Read header-bearing CSV files into a typed table.
 
     Types are inferred by Spark; integers become ``bigint``, fractions ``double``,
-    and anything Spark would read as a date or timestamp stays text, as does
-    ``NA``.  Quoted fields may hold commas and doubled quotes.  ``null_tokens``
+    and everything else stays text: dates, ``true``, ``NA``, and integers too long
+    for ``bigint``.  Quoted fields may hold commas and doubled quotes.  ``null_tokens``
     opts in further missing-value markers.  Non-CSV files are rejected.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -58,7 +58,7 @@ def csv_scan(
         fields = [
             T.StructField(
                 f.name,
-                T.StringType() if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)) else f.dataType,
+                f.dataType if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType)) else T.StringType(),
                 True,
             )
             for f in inferred.fields
