@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrylake.llm.hashing import slices
+from countrylake.llm.samples import hashed_sample
 
 BUCKETS, WIDTH = 1 << 14, 16
 _CLEAN = np.full(256, 32, np.uint8)  # all but letters and bytes beyond ASCII is a break
@@ -85,13 +86,7 @@ def train_language_model(texts: list[str], languages: list[str], epochs: int = 1
 
 def fit_language_model(labelled: DataFrame, most_documents: int = 3000) -> LanguageModel:
     """Train on at most `most_documents` rows (text, lang), chosen by the hash of their text, whole texts."""
-    rows = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-        .select("text", "lang")
-        .orderBy(F.xxhash64("text"), "text", "lang")
-        .limit(most_documents)
-        .collect()
-    )
+    rows = hashed_sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang"), "text", most_documents)
     return train_language_model([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrylake.llm.graph import connected_components
+from countrylake.llm.samples import hashed_sample
 from countrylake.session import ensure_checkpoint_dir
 
 _BLOCK = 2048  # indexed vectors of a list that one task searches
@@ -152,7 +153,7 @@ def near_duplicate_vectors(
     if common is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     entries = entries.where(F.size("vector") == common["size"])
-    sample = entries.select("vector").orderBy(F.xxhash64("vector")).limit(most_training_vectors).collect()
+    sample = hashed_sample(entries.select("vector"), "vector", most_training_vectors)
     index = fit_index(np.array([r["vector"] for r in sample]), cosine)
     placed = entries.mapInPandas(
         _placed(index), "label " + entries.schema["label"].dataType.simpleString() + ", vector array<double>, node long, copies long, place int, native boolean"
