@@ -2,10 +2,10 @@
 
 from countrylake.streaming.payloads import flatten_latest_pages, payload_observations, payload_stream_flatten
 from countrylake.streaming.quakes import quake_stream_ingest
-from countrylake.streaming.upsert import append_batch, stream_name, upsert_latest
+from countrylake.streaming.upsert import compact, stream_name, upsert_latest
 
 __all__ = [
-    "append_batch",
+    "compact",
     "flatten_latest_pages",
     "payload_observations",
     "payload_stream_flatten",

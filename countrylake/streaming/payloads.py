@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countrylake.plans.datasets import indicator_year
 from countrylake.sinks.tables import ensure_namespace
 from countrylake.sources.indicators import empty_answers, indicator_json_flatten
-from countrylake.streaming.upsert import append_batch, stream_name, upsert_latest
+from countrylake.streaming.upsert import upsert_latest
 
-PAGES_SUFFIX = "_pages"
 QUARANTINE_SUFFIX = "_quarantine"
-
-
-def _newest():
-    return [F.col("fetched_at"), F.col("fetch_id")]
+KEY, NEWEST = ["indicator_id", "page"], ["fetched_at", "fetch_id"]
 
 
 def flatten_latest_pages(pages: DataFrame) -> DataFrame:
@@ -34,28 +29,26 @@ def payload_stream_flatten(
 ) -> StreamingQuery:
     """Start flattening a stream of landed payloads into ``namespace.table``.
 
-    ``<table>_pages`` keeps each ``(indicator_id, page)``'s latest fetch (greatest
+    ``<table>`` shows each ``(indicator_id, page)``'s latest fetch (greatest
     ``fetched_at``, then ``fetch_id``), so a re-fetched page replaces the earlier
     one; ``payload_observations`` gives their observation rows.  Payloads with an error status
     or no observations are also kept in ``<table>_quarantine`` with the reason.
     Progress is kept in ``checkpoint_location``; replayed batches change nothing.
     """
-    spark: SparkSession = payloads.sparkSession
+    spark = payloads.sparkSession
     ensure_namespace(spark, namespace)
-    pages, quarantine = table + PAGES_SUFFIX, table + QUARANTINE_SUFFIX
-
-    stream = stream_name(checkpoint_location)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, namespace, pages, ["indicator_id", "page"], _newest, batch_id, stream)
-        append_batch(empty_answers(batch), namespace, quarantine, ["fetch_id"], batch_id, stream)
+        upsert_latest(batch, namespace, table, KEY, NEWEST)
+        upsert_latest(empty_answers(batch), namespace, table + QUARANTINE_SUFFIX, ["fetch_id"], ["fetched_at"])
+        for name in (table, table + QUARANTINE_SUFFIX):  # a batch runs in a session of its own
+            spark.catalog.refreshTable(f"{namespace}.{name}")
 
     writer = payloads.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-
 def payload_observations(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The observation rows of the pages a payload stream has stored so far."""
-    return flatten_latest_pages(spark.table(f"{namespace}.{table}{PAGES_SUFFIX}"))
+    return flatten_latest_pages(spark.table(f"{namespace}.{table}"))

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countrylake.functions.dates import normalize_timestamp
 from countrylake.sinks.tables import ensure_namespace
-from countrylake.streaming.upsert import stream_name, upsert_latest
+from countrylake.streaming.upsert import upsert_latest
 
-STATE_SUFFIX = "_reports"
-
-
-def _newest():
-    return [F.col("updated").try_cast("timestamp"), F.col("seq")]
+KEY, NEWEST = ["event_code"], ["try_cast(updated AS TIMESTAMP)", "seq"]
 
 
 def prepare_reports(reports: DataFrame) -> DataFrame:
@@ -35,22 +31,17 @@ def quake_stream_ingest(
 
     Each micro-batch is upserted by ``event_code``: a report replaces the stored one
     only when its ``updated`` instant is later (ties: greater ``seq``), so a late,
-    older report never wins, whatever the batching.  The keyed rows, ``seq``
-    included, live in ``<table>_reports``; ``<table>`` is a view without ``seq``.
+    older report never wins, whatever the batching.  ``<table>`` is a view
+    without ``seq`` over the appended reports, so a batch costs the same however much is stored.
     Progress is kept in ``checkpoint_location`` (a shared folder), so a restarted
     query resumes where it stopped.
     """
-    spark: SparkSession = reports.sparkSession
+    spark = reports.sparkSession
     ensure_namespace(spark, namespace)
-    state = table + STATE_SUFFIX
-    stream = stream_name(checkpoint_location)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(prepare_reports(batch), namespace, state, ["event_code"], _newest, batch_id, stream)
-        columns = [c for c in batch.columns if c != "seq"]
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {namespace}.{table} AS SELECT {', '.join(columns)} FROM {namespace}.{state}"
-        )
+        upsert_latest(prepare_reports(batch), namespace, table, KEY, NEWEST, hidden=["seq"])
+        spark.catalog.refreshTable(f"{namespace}.{table}")  # a batch runs in a session of its own
 
     writer = reports.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,74 +1,62 @@
-"""Keyed "latest wins" upserts applied to each micro-batch of a stream.
+"""Keyed "latest wins" tables fed by the micro-batches of a stream.
 
-A micro-batch is reduced to its newest row per key, merged with the table's current
-rows by the same rule, and published as the table's next version with the atomic
-view swap of ``replace_table``.  Taking the newest row per key is idempotent, so a
-batch that Spark replays after a restart (its offsets were logged but its commit was
-not) publishes the same rows again: no loss, no double rows.  The batch id of the
-last applied batch is kept on the table, and a replay of an applied batch is skipped.
+A micro-batch is reduced to its newest row per key and appended to a log; the table is a
+view that takes the newest row per key of the log.  A batch therefore costs what its own
+rows cost, however much is stored.  Taking the newest row is idempotent, so a batch that
+Spark replays after a restart (its offsets were logged but its commit was not) changes
+nothing: no loss, no double rows.  ``compact`` rewrites the log to the rows that count.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countrylake.operators.records import top_per_key
-from countrylake.sinks.tables import replace_table, table_property
+from countrylake.sinks.tables import VERSION_PROPERTY, replace_table, table_property
+from countrylake.sinks.views import publish_view
 
-BATCH_PROPERTY = "countrylake.batch"
-
-
-def progress_property(stream: str) -> str:
-    """The table property holding the last batch id applied by one stream."""
-    return f"{BATCH_PROPERTY}.{stream}"
+LOG_SUFFIX = "_log"
 
 
 def upsert_latest(
-    batch: DataFrame,
-    namespace: str,
-    table: str,
-    keys: Sequence[str],
-    newest: Callable[[], Sequence[Column]],
-    batch_id: int,
-    stream: str,
+    batch: DataFrame, namespace: str, table: str, keys: Sequence[str], newest: Sequence[str], hidden: Sequence[str] = ()
 ) -> None:
-    """Merge ``batch`` into ``namespace.table`` keeping the newest row per key.
+    """Add ``batch`` to ``namespace.table``, which shows the greatest row by ``newest`` per key.
 
-    ``stream`` names the query (for instance a digest of its checkpoint folder); the
-    last batch id it applied is kept on the table.
+    ``newest`` holds SQL expressions over the batch's columns; ``hidden`` columns stay in the log only.
     """
-    spark: SparkSession = batch.sparkSession
-    full = f"{namespace}.{table}"
-    applied = table_property(spark, full, progress_property(stream))
-    if applied is not None and int(applied) >= batch_id:
-        return
-    rows = batch
-    if spark.catalog.tableExists(full):
-        rows = spark.table(full).unionByName(batch)
-    merged = top_per_key(rows, keys, newest())
-    replace_table(merged, table, namespace, properties={progress_property(stream): str(batch_id)})
-
-
-def append_batch(
-    batch: DataFrame, namespace: str, table: str, key: Sequence[str], batch_id: int, stream: str
-) -> None:
-    """Add ``batch`` to a table of distinct rows by ``key`` (replays add nothing)."""
     spark = batch.sparkSession
-    full = f"{namespace}.{table}"
-    applied = table_property(spark, full, progress_property(stream))
-    if applied is not None and int(applied) >= batch_id:
-        return
-    rows = batch
-    if spark.catalog.tableExists(full):
-        rows = spark.table(full).unionByName(batch)
-    replace_table(
-        rows.dropDuplicates(list(key)), table, namespace, properties={progress_property(stream): str(batch_id)}
-    )
-
-
-def stream_name(checkpoint_location: str) -> str:
-    """A stable name for the stream that keeps its progress in ``checkpoint_location``."""
-    return hashlib.sha1(checkpoint_location.encode()).hexdigest()[:16]
+    log = f"{namespace}.{table}{LOG_SUFFIX}"
+    rows = top_per_key(batch, keys, [F.expr(e) for e in newest])
+    version = table_property(spark, log, VERSION_PROPERTY)
+    if version is None:
+        replace_table(rows, table + LOG_SUFFIX, namespace)
+    else:
+        stored = f"{namespace}.{version}"
+        rows.select(*[F.col(f"`{c}`") for c in spark.table(stored).columns]).write.insertInto(stored)
+    if not spark.catalog.tableExists(f"{namespace}.{table}"):
+        publish_view(spark, f"{namespace}.{table}", _newest_sql(log, batch.columns, keys, newest, hidden))
+
+
+def _newest_sql(log: str, columns: Sequence[str], keys: Sequence[str], newest: Sequence[str], hidden: Sequence[str]) -> str:
+    by = ", ".join(f"`{k}`" for k in keys)
+    order = ", ".join(f"{e} AS _o{i}" for i, e in enumerate(newest))
+    rest = ", ".join(f"`{c}`" for c in columns if c not in keys)
+    shown = ", ".join(f"`{c}`" if c in keys else f"top.`{c}`" for c in columns if c not in hidden)
+    return f"SELECT {shown} FROM (SELECT {by}, max(struct({order}, {rest})) AS top FROM {log} GROUP BY {by}) latest"
+
+
+def compact(spark: SparkSession, namespace: str, table: str, keys: Sequence[str], newest: Sequence[str]) -> None:
+    """Rewrite a table's log to its newest rows; run it while no stream writes the table."""
+    log = table + LOG_SUFFIX
+    rows = top_per_key(spark.table(f"{namespace}.{log}"), keys, [F.expr(e) for e in newest])
+    replace_table(rows, log, namespace)
+
+
+def stream_name(location: str) -> str:
+    """A short stable name for what lies at ``location``."""
+    return hashlib.sha1(location.encode()).hexdigest()[:16]
