@@ -17,7 +17,7 @@ from countrylake.functions.numbers import (
     nan_to_zero,
     round_half_away,
 )
-from countrylake.functions.text import strip_token, title_case, whitespace_tokens
+from countrylake.functions.text import plain_name, strip_token, title_case, whitespace_tokens
 
 __all__ = [
     "coalesce_name",
@@ -26,6 +26,7 @@ __all__ = [
     "nan_to_zero",
     "normalize_timestamp",
     "parse_date",
+    "plain_name",
     "round_half_away",
     "strip_token",
     "title_case",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +45,20 @@ def strip_token(c: Column | str, token: str = "GTI") -> Column:
 def whitespace_tokens(c: Column | str) -> Column:
     """Split text at runs of Unicode white space; no empty tokens are produced."""
     return F.regexp_extract_all(_col(c), F.lit(_NON_SPACE_RUN), 0)
+
+
+@lru_cache(maxsize=1)
+def _accents() -> tuple[str, str]:
+    """Letters that decompose into one base letter and accents, and those base letters."""
+    pairs = []
+    for letter in map(chr, range(0xC0, 0x2000)):
+        base = "".join(c for c in unicodedata.normalize("NFD", letter) if not unicodedata.combining(c))
+        if len(base) == 1 and base != letter:
+            pairs.append((letter, base))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name without accents, in lower case, with one space for each run of other characters and none at its ends."""
+    letters = F.regexp_replace(F.translate(_col(c), *_accents()), r"\p{Mn}+", "")
+    return F.trim(F.regexp_replace(F.lower(letters), r"[^\p{L}\p{Nd}]+", " "))

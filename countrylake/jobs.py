@@ -4,7 +4,7 @@ Each function takes a SparkSession and the folder that holds the raw Parquet tab
 (``countries``, ``country_aliases``, ``incidents``, ``quake_feed``, ``crime_stats``,
 ``series_wide``, ``ranking_pages``, ``indicator_payloads``, ``sheet_payloads``) and
 returns the DataFrame the job produces.  They compose the library's operators the
-way the warehouse uses them, and are what the command line runs.
+way the warehouse uses them; ``loads`` holds the jobs that write their tables.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from countrylake.session import ensure_checkpoint_dir, read_table
 from countrylake.sources import indicators as indicator_source
 from countrylake.sources import series as series_source
 from countrylake.sources import sheets as sheet_source
+from countrylake.sources.files import xlsx_scan
 from countrylake.sources.seed import seed_aliases, seed_countries
 
 # Columns the incident feed promises are never NULL; the key check's default.
@@ -45,6 +46,15 @@ INCIDENT_REQUIRED = (
 CRIME_KEY = (
     "dataset", "iso3_code", "country", "indicator", "dimension", "category", "sex", "age", "year", "measurement",
 )
+WORKBOOK_SCHEMA = (
+    "iso3_code string, country string, region string, subregion string, indicator string, dimension string, "
+    "category string, sex string, age string, year bigint, measurement string, value double, source string"
+)
+# Names of a series' dimensions in the matrix exports; each source has its own.
+MATRIX_DIMENSIONS = {
+    "country": ["Country", "Location"], "variable": ["Variable", "Indicator"],
+    "measure": ["Measure"], "frequency": ["Frequency"],
+}
 MELT_IDS = ("dataset", "country", "variable", "measure", "frequency", "unit")
 
 
@@ -73,6 +83,11 @@ def _indicators_coded(spark: SparkSession, folder: str) -> DataFrame:
     return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "name"))
 
 
+def _rankings_coded(spark: SparkSession, folder: str) -> DataFrame:
+    rows = datasets.ranking_dataset(_t(spark, folder, "ranking_pages"))
+    return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "alias"))
+
+
 def _incidents_coded(spark: SparkSession, folder: str) -> DataFrame:
     rows = datasets.incident_dataset(_t(spark, folder, "incidents"))
     return op.attach_code(rows, None, "country_txt", codes=_codes(spark, folder, "alias"))
@@ -289,8 +304,7 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_by_alias(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking rows with ISO-3 codes matched through aliases."""
-    rows = datasets.ranking_dataset(_t(spark, folder, "ranking_pages"))
-    return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "alias"))
+    return _rankings_coded(spark, folder)
 
 
 def code_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,8 +354,7 @@ def unmatched_country_names(spark: SparkSession, folder: str) -> DataFrame:
             "series": (datasets.series_dataset(_t(spark, folder, "series_wide")), "country", "alias"),
             "indicators": (datasets.indicator_dataset(_t(spark, folder, "indicator_payloads")), "country", "name"),
         },
-        _lookup(spark, folder),
-        op.lookup_row_bound(_t(spark, folder, "countries"), _t(spark, folder, "country_aliases")),
+        {match: _codes(spark, folder, match) for match in ("alias", "name")},
     )
 
 
@@ -370,6 +383,16 @@ def sheet_grid_scan(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_source.sheet_grid_scan(_t(spark, folder, "sheet_payloads"))
 
 
+def crime_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed crime-statistics workbook as one typed table."""
+    return xlsx_scan(_t(spark, folder, "workbook_files"), WORKBOOK_SCHEMA)
+
+
+def matrix_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Date-by-series matrix exports as one row per series."""
+    return op.matrix_to_series(_t(spark, folder, "series_matrix"), MATRIX_DIMENSIONS)
+
+
 # --- datasets -----------------------------------------------------------------------
 
 
@@ -461,6 +484,30 @@ def approx_distinct_variables(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_variables(_t(spark, folder, "series_wide"))
 
 
+def country_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Attacks, deaths, violence score, homicides and homicide rate per country and year."""
+    crime = datasets.crime_stats_dataset(_t(spark, folder, "crime_stats"))
+    return analytics.country_year_panel(
+        _incidents_coded(spark, folder), _rankings_coded(spark, folder), crime, _indicators_coded(spark, folder)
+    )
+
+
+def incident_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Attacks per country and month, with the months that exceed the whole year before."""
+    rows = op.attach_code(_t(spark, folder, "incidents"), None, "country_txt", codes=_codes(spark, folder, "alias"))
+    return analytics.incident_monthly_trend(rows)
+
+
+def incident_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns in which reports of the same incident disagree."""
+    return analytics.report_conflicts(_t(spark, folder, "incidents"), "eventid")
+
+
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest country for every feed spelling without a country code."""
+    return analytics.alias_suggestions(unmatched_country_names(spark, folder), _lookup(spark, folder))
+
+
 # --- warehouse writes ---------------------------------------------------------------
 
 # An example user script for the SQL step: alias coverage of each canonical country.
@@ -478,13 +525,7 @@ SELECT * FROM alias_coverage;
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every warehouse table and view from the raw inputs; one report row per object."""
-    return refresh.warehouse_refresh(spark, refresh.read_inputs(spark, folder), Layout())
-
-
-def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the tables up to date, then publish the regional views and count their rows."""
-    refresh.build_tables(spark, refresh.read_inputs(spark, folder), Layout())
-    return refresh.publish_views(spark, Layout())
+    return refresh.warehouse_refresh(spark, refresh.read_inputs(spark, folder), Layout()).drop("error")
 
 
 def probe_loads(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,6 @@ from countrylake.operators.reshape import (
     matrix_to_series,
     melt_series,
     ranking_text_table,
-    series_to_matrix,
 )
 from countrylake.operators.resolve import (
     alias_full_join,
@@ -76,7 +75,6 @@ __all__ = [
     "rename_columns",
     "seed_code_table",
     "select_rename",
-    "series_to_matrix",
     "surrogate_key",
     "tagged_union",
     "top_per_key",

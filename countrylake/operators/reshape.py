@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrylake.functions.text import whitespace_tokens
-from countrylake.operators.joins import bounded_broadcast
-
-# Most columns a date-by-series matrix may get when series are turned into columns.
-MAX_MATRIX_COLUMNS = 10_000
 
 
 def melt_series(
@@ -30,67 +26,23 @@ def melt_series(
     return df.unpivot(list(ids), value_cols, var_name, value_name)
 
 
-def matrix_to_series(
-    matrix: DataFrame,
-    date_column: str,
-    series_dims: DataFrame,
-    series_column: str = "series",
-    period_format: str = "yyyy-MM-dd",
-) -> DataFrame:
-    """Turn a date-by-series matrix into one row per series, one column per period.
+def matrix_to_series(lines: DataFrame, dimensions: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Turn date-by-series matrix exports into one row per series, with its dimensions and dated values.
 
-    ``matrix`` has a date column and one numeric column per series; ``series_dims``
-    maps each series column name (``series_column``) to its dimension columns, which
-    become the leading output columns.  Periods are the matrix's dates, formatted
-    with ``period_format``.  The dimension table has one row per matrix column, so
-    its size is bounded by the schema and it is broadcast.
-    """
-    series_cols = [c for c in matrix.columns if c != date_column]
-    long = matrix.select(
-        F.date_format(F.col(date_column), period_format).alias("_period"),
-        *[F.col(f"`{c}`") for c in series_cols],
-    ).unpivot(["_period"], series_cols, series_column, "_value")
-    dims = [c for c in series_dims.columns if c != series_column]
-    joined = long.join(bounded_broadcast(series_dims, len(series_cols) + 1), series_column, "left")
-    periods = sorted(r[0] for r in matrix.select(F.date_format(F.col(date_column), period_format)).distinct().collect())
-    return joined.groupBy(*dims).pivot("_period", periods).agg(F.first("_value"))
-
-
-def series_to_matrix(
-    df: DataFrame,
-    dims: Sequence[str],
-    date_columns: Sequence[str],
-    date_of: callable,
-    series_column: str = "series",
-    separator: str = " | ",
-    max_columns: int = MAX_MATRIX_COLUMNS,
-) -> tuple[DataFrame, DataFrame]:
-    """Turn one-row-per-series data back into a date-by-series matrix.
-
-    Returns ``(matrix, series_dims)``: the matrix has a ``date`` column (``date_of``
-    maps a period column name to a date Column) and one column per series, named by
-    joining its dimension values; ``series_dims`` maps those names back.  The number
-    of series becomes the number of columns, so it is checked against ``max_columns``.
+    ``lines`` has ``export_id``, ``dataset`` and ``cells``, in any order.  A line's first cell is either a date or the
+    name of a dimension; the cell at one position after it belongs to one series.  ``dimensions`` maps output columns to
+    the dimension names that fill them.  ``observations`` holds the (date, value) pairs by date, without empty cells.  A
+    series that is exported twice gives two rows.
     """
-    named = df.withColumn(
-        series_column, F.concat_ws(separator, *[F.coalesce(F.col(d).cast("string"), F.lit("")) for d in dims])
+    cells = lines.select(
+        "export_id", "dataset", F.get("cells", F.lit(0)).alias("label"), F.posexplode("cells").alias("series_no", "cell")
+    ).where("series_no > 0")
+    date = F.when(F.col("label").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("label", "yyyy-MM-dd"))
+    observed = F.when(date.isNotNull() & (F.trim("cell") != ""), F.struct(date.alias("date"), F.col("cell").cast("double").alias("value")))
+    return cells.groupBy("export_id", "dataset", "series_no").agg(
+        *[F.max(F.when(F.col("label").isin(list(names)) & (F.col("cell") != ""), F.col("cell"))).alias(c) for c, names in dimensions.items()],
+        F.array_sort(F.collect_list(observed)).alias("observations"),
     )
-    series_dims = named.select(series_column, *dims).distinct()
-    names = [r[0] for r in series_dims.select(series_column).limit(max_columns + 1).collect()]
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} series cannot become matrix columns")
-    long = named.select(series_column, *date_columns).unpivot([series_column], list(date_columns), "_period", "_value")
-    dated = long.withColumn("date", _period_date(date_of, list(date_columns)))
-    matrix = dated.groupBy("date").pivot(series_column, sorted(names)).agg(F.first("_value"))
-    return matrix, series_dims
-
-
-def _period_date(date_of: callable, columns: list[str]) -> Column:
-    expr = None
-    for c in columns:
-        branch = date_of(c)
-        expr = F.when(F.col("_period") == c, branch) if expr is None else expr.when(F.col("_period") == c, branch)
-    return expr
 
 
 def ranking_text_table(

@@ -159,23 +159,18 @@ def match_count_audit(coded: Mapping[str, DataFrame], matched_column: str = "_ma
 
 
 def unmatched_names(
-    sources: Mapping[str, tuple[DataFrame, str, str]], lookup: DataFrame, row_bound: int | None = None
+    sources: Mapping[str, tuple[DataFrame, str, str]], codes: Mapping[str, DataFrame]
 ) -> DataFrame:
     """``(source, name, rows)`` for names that match no lookup entry exactly.
 
-    ``sources`` maps a source label to ``(frame, name_column, match)``.  Names are
-    anti-joined against the broadcast name table and counted with a partial
+    ``sources`` maps a source label to ``(frame, name_column, match)``, ``codes`` each
+    kind of match to its code table.  Names are anti-joined against that and counted with a partial
     aggregation, so a hot name never gathers its rows in one task.  NULL names form
     one row with name NULL.
     """
     parts = []
-    names_by_match: dict[str, DataFrame] = {}
     for label, (df, column, match) in sources.items():
-        if match not in names_by_match:
-            names_by_match[match] = bounded_broadcast(
-                code_table(lookup, match).select("_match_name"), row_bound=row_bound
-            )
-        names = names_by_match[match]
+        names = codes[match]
         misses = df.select(F.col(column).alias("name")).join(
             names, F.col("name") == names["_match_name"], "left_anti"
         )

@@ -24,7 +24,7 @@ from countrylake.operators.columns import (
 )
 from countrylake.operators.reshape import grid_crop, melt_series, ranking_text_table
 from countrylake.operators.resolve import country_lookup
-from countrylake.sources.indicators import indicator_json_flatten, latest_fetch
+from countrylake.sources.indicators import latest_observations
 from countrylake.sources.seed import seed_aliases, seed_countries
 from countrylake.sources.series import DEFAULT_DIMENSIONS, period_date, wide_series_scan
 from countrylake.sources.sheets import sheet_grid_scan
@@ -131,8 +131,7 @@ def indicator_dataset(payloads: DataFrame, keep_page: bool = False) -> DataFrame
     rows.  ``keep_page`` adds ``indicator_id`` and ``page`` in front.
     """
     keep = ("indicator_id", "page") if keep_page else ()
-    obs = indicator_json_flatten(latest_fetch(payloads), keep=keep)
-    return obs.select(*keep, "metric", "country", indicator_year("date").alias("year"), "value")
+    return latest_observations(payloads).select(*keep, "metric", "country", indicator_year("date").alias("year"), "value")
 
 
 def series_dataset(series: DataFrame, dimensions: Sequence[str] = DEFAULT_DIMENSIONS) -> DataFrame:

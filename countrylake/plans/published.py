@@ -139,6 +139,18 @@ JOIN (SELECT metric, max(year) AS latest_year FROM ({_indicator_rows(layout, cou
   ON k.metric = l.metric AND k.year = l.latest_year"""
 
 
+# The warehouse tables that each view reads.
+VIEW_TABLES = {
+    "proper_country": ("country_data", "country_name_mapping"),
+    "knoema_middle_east_data_full": tuple(table for _, table, _, _ in SERIES_SOURCES),
+    "knoema_middle_east_data_latest_record": tuple(table for _, table, _, _ in SERIES_SOURCES),
+    "terrorism_middle_east": ("global_terrorism_db",),
+    "unodc_middle_east": tuple(table for _, table in CRIME_SOURCES),
+    "worldbank_middle_east": ("worldbank_crime_terror",),
+    "worldbank_middle_east_2": ("worldbank_crime_terror",),
+}
+
+
 # Published view name -> (definition, name of the job whose rows it returns).
 def published_views(layout: Layout, include_undeployed: bool = False) -> dict[str, str]:
     """The deployed views and their SQL; ``worldbank_middle_east_2`` only on request."""

@@ -2,37 +2,45 @@
 
 Each table is computed as one lazy plan (dataset -> codes -> dense ids), written
 once with ``replace_table`` (staging, key check, atomic swap), and fingerprinted
-with its inputs' files and plan.  A rerun skips tables whose published version
-already carries the same fingerprint, so after a stop only unfinished tables are
-rebuilt, and two runs over the same inputs publish the same rows.  The regional
-views are catalog views over the tables, published last.
+with its inputs' files, schemas and plans and the package's own source.  A rerun,
+in this process or another, skips tables whose published version already carries the
+same fingerprint, so after a stop only unfinished tables are rebuilt, and two runs
+over the same inputs publish the same rows.  A table that cannot be loaded is logged
+and reported with its cause; it keeps its previous version, and the others go on.  A
+user's SQL script may follow the tables.  The regional views come last.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import logging
+import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import countrylake
-from countrylake.operators.joins import bounded_broadcast
+from countrylake.operators.checks import ConstraintViolation
 from countrylake.operators.records import surrogate_key
-from countrylake.operators.resolve import ALIAS, NAME, attach_code, broadcast_codes, code_table
+from countrylake.operators.resolve import ALIAS, NAME, attach_code, broadcast_codes
 from countrylake.plans import datasets
 from countrylake.plans.published import Layout, published_views
 from countrylake.session import read_table
 from countrylake.sinks.tables import (
     FINGERPRINT_PROPERTY,
+    PRIMARY_KEY_PROPERTY,
     ensure_namespace,
     load_probe,
     replace_table,
     table_property,
 )
-from countrylake.sinks.views import publish_view
+from countrylake.sinks.views import publish_view, run_script
 from countrylake.sources.indicators import empty_answers
 from countrylake.sources.seed import COUNTRY_REQUIRED, seed_aliases, seed_countries
 
@@ -43,6 +51,10 @@ RAW_TABLES = (
 ROW_COUNT_PROPERTY = "countrylake.row_count"
 MATCHED_PROPERTY = "countrylake.matched_rows"
 
+MATCHED_COLUMN = "_matched"
+
+log = logging.getLogger(__name__)
+
 # The tables the dataset jobs load, in the order they are written.
 DATASET_TABLES = (
     "earthquake_data", "global_terrorism_db", "unodc_homicide", "unodc_violent_crime", "unodc_corruption",
@@ -51,9 +63,34 @@ DATASET_TABLES = (
 )
 
 
-def read_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def namespace_of(table: str, layout: Layout) -> str:
+    """Where a dataset table lives: spreadsheet tabs apart from the loaded feeds."""
+    return layout.internal if table in ("acronyms", "project_assets") else layout.external
+
+
+class Inputs(Mapping[str, DataFrame]):
+    """The raw tables of a folder by name, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._read = spark, folder, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self._spark, self._folder, name)
+        return self._read[name]
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
+def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     """The raw input tables of a folder, by name."""
-    return {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    return Inputs(spark, folder)
 
 
 @dataclass
@@ -67,40 +104,58 @@ class TableSpec:
     keyed: bool = True
     key: Sequence[str] = ()
     required: Sequence[str] = ()
-    match: tuple[str, str] | None = None  # (name column, "alias" or "name")
     reported: bool = True
 
 
-def _file_signature(spark: SparkSession, df: DataFrame) -> list:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for uri in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(uri)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append([uri, status.getLen(), status.getModificationTime()])
-    return out
-
-
-def fingerprint(spark: SparkSession, spec: TableSpec, inputs: Mapping[str, DataFrame], layout: Layout) -> str:
-    """A digest of the table's name, layout, library version and input files and plans."""
+@lru_cache(maxsize=1)
+def _source_digest() -> str:
+    """A digest of the modules that decide what a table holds."""
+    root = Path(__file__).resolve().parents[1]
+    files = sorted(f for part in ("functions", "operators", "plans", "sources") for f in (root / part).glob("*.py"))
+    return hashlib.sha256(b"".join(f.read_bytes() for f in files)).hexdigest()
+
+
+def _input_signature(df: DataFrame) -> list:
+    """What an input reads: its schema, its plan without session-bound ids, and its files' names, sizes and times.
+
+    Spark lists the files and combines their properties.  An input without files never counts as unchanged.
+    """
+    spark, fields = df.sparkSession, "spark.sql.debug.maxToStringFields"
+    shown = spark.conf.get(fields)
+    spark.conf.set(fields, 100_000)
+    try:
+        plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+    finally:
+        spark.conf.set(fields, shown)
+    names = [unquote(name) for name in df.inputFiles()]
+    if not names:
+        return [uuid.uuid4().hex]
+    files = spark.read.format("binaryFile").load(names)
+    state = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return [df.schema.json(), plan, *state]
+
+
+def fingerprint(spec: TableSpec, signatures: Mapping[str, list], layout: Layout) -> str:
+    """A digest of the table's name, layout, source code and inputs, equal in every process."""
     parts = {
         "table": f"{spec.namespace}.{spec.name}",
         "layout": [layout.external, layout.internal, layout.public],
-        "version": countrylake.__version__,
-        "inputs": {n: [_file_signature(spark, inputs[n]), inputs[n].semanticHash()] for n in spec.inputs},
+        "source": _source_digest(),
+        "inputs": {n: signatures[n] for n in spec.inputs},
     }
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()
 
 
 def table_specs(inputs: Mapping[str, DataFrame], layout: Layout) -> list[TableSpec]:
     """Every table of the warehouse with its build plan."""
-    lookup = datasets.lookup_from_seed(inputs["countries"], inputs["country_aliases"])
-    alias_codes = broadcast_codes(lookup, ALIAS)
     seed = ("countries", "country_aliases")
 
-    def coded(df: DataFrame, column: str) -> DataFrame:
-        return attach_code(df, None, column, codes=alias_codes)
+    @lru_cache(maxsize=2)
+    def codes(match: str) -> DataFrame:
+        return broadcast_codes(datasets.lookup_from_seed(*(inputs[name] for name in seed)), match)
+
+    def coded(df: DataFrame, column: str, match: str = ALIAS) -> DataFrame:
+        return attach_code(df, None, column, codes=codes(match), matched_column=MATCHED_COLUMN)
 
     def crime(tag: str) -> Callable[[], DataFrame]:
         return lambda: datasets.crime_stats_dataset(inputs["crime_stats"]).where(F.col("dataset") == tag)
@@ -121,22 +176,22 @@ def table_specs(inputs: Mapping[str, DataFrame], layout: Layout) -> list[TableSp
                   ["quake_feed"], keyed=False),
         TableSpec("global_terrorism_db", ext,
                   lambda: coded(datasets.incident_dataset(inputs["incidents"]), "country_txt"),
-                  ["incidents", *seed], match=("country_txt", ALIAS)),
+                  ["incidents", *seed]),
         TableSpec("unodc_homicide", ext, crime("homicide"), ["crime_stats"]),
         TableSpec("unodc_violent_crime", ext, crime("violent_crime"), ["crime_stats"]),
         TableSpec("unodc_corruption", ext, crime("corruption"), ["crime_stats"]),
         TableSpec("global_terrorism_index", ext,
                   lambda: coded(datasets.ranking_dataset(inputs["ranking_pages"]), "country"),
-                  ["ranking_pages", *seed], match=("country", ALIAS)),
+                  ["ranking_pages", *seed]),
         TableSpec("worldbank_crime_terror", ext,
-                  lambda: attach_code(datasets.indicator_dataset(inputs["indicator_payloads"]), lookup, "country", NAME),
-                  ["indicator_payloads", *seed], match=("country", NAME)),
+                  lambda: coded(datasets.indicator_dataset(inputs["indicator_payloads"]), "country", NAME),
+                  ["indicator_payloads", *seed]),
         TableSpec("worldbank_payload_issues", ext,
                   lambda: empty_answers(inputs["indicator_payloads"]).drop("payload"),
                   ["indicator_payloads"], keyed=False, reported=False),
-        TableSpec("knoema_burglary", ext, series("burglary"), ["series_wide", *seed], match=("location", ALIAS)),
-        TableSpec("knoema_homicide", ext, series("homicide"), ["series_wide", *seed], match=("country", ALIAS)),
-        TableSpec("knoema_crime", ext, series("crime"), ["series_wide", *seed], match=("country", ALIAS)),
+        TableSpec("knoema_burglary", ext, series("burglary"), ["series_wide", *seed]),
+        TableSpec("knoema_homicide", ext, series("homicide"), ["series_wide", *seed]),
+        TableSpec("knoema_crime", ext, series("crime"), ["series_wide", *seed]),
         TableSpec("acronyms", internal, lambda: datasets.acronyms_dataset(inputs["sheet_payloads"]),
                   ["sheet_payloads"], keyed=False),
         TableSpec("project_assets", internal, lambda: datasets.project_assets_dataset(inputs["sheet_payloads"]),
@@ -144,78 +199,100 @@ def table_specs(inputs: Mapping[str, DataFrame], layout: Layout) -> list[TableSp
     ]
 
 
-def _matched_rows(spark: SparkSession, table: str, column: str, match: str, lookup: DataFrame) -> int:
-    names = code_table(lookup, match).select("_match_name")
-    rows = spark.table(table).select(column)
-    return rows.join(bounded_broadcast(names), rows[column] == names["_match_name"], "left_semi").count()
+def _write_table(spark: SparkSession, spec: TableSpec, mark: str) -> None:
+    """Compute a table once and publish it with its counts."""
+    rows = spec.build()
+    measures = {ROW_COUNT_PROPERTY: F.count(F.lit(1))}
+    if MATCHED_COLUMN in rows.columns:
+        measures[MATCHED_PROPERTY] = F.count_if(MATCHED_COLUMN)
+    if spec.keyed:
+        rows = surrogate_key(rows)  # the rows are materialised here, so counting them again is a short scan
+        measures |= {"first": F.min("id"), "last": F.max("id")}
+
+    def properties(staging: str) -> dict[str, str]:
+        source = rows if MATCHED_COLUMN in rows.columns else spark.table(staging)
+        found = source.agg(*[m.alias(name) for name, m in measures.items()]).first().asDict()
+        first, last, count = found.pop("first", None), found.pop("last", None), found[ROW_COUNT_PROPERTY]
+        if not spec.keyed:
+            return {name: str(value) for name, value in found.items()}
+        if count and (first, last) != (1, count):
+            raise ConstraintViolation(f"{spec.name}: {count} rows have ids from {first} to {last}")
+        return {PRIMARY_KEY_PROPERTY: "id"} | {name: str(value) for name, value in found.items()}
+
+    replace_table(rows.drop(MATCHED_COLUMN), spec.name, spec.namespace, key=list(spec.key) or None,
+                  required=spec.required, fingerprint=mark, properties=properties)
 
 
 def build_tables(
     spark: SparkSession, inputs: Mapping[str, DataFrame], layout: Layout = Layout(), only: Sequence[str] | None = None
 ) -> list[dict]:
-    """Write every (or every named) warehouse table whose inputs changed; report each."""
+    """Write every (or every named) warehouse table whose inputs changed; report each.
+
+    A row has ``table_name``, ``row_count`` of the rows a reader now finds, ``matched_rows`` and ``error``: the cause
+    when the table could not be loaded, else None.
+    """
     for ns in (layout.external, layout.internal, layout.public):
         ensure_namespace(spark, ns)
-    lookup = datasets.lookup_from_seed(inputs["countries"], inputs["country_aliases"])
+    specs = [s for s in table_specs(inputs, layout) if only is None or s.name in only]
+    signatures: dict[str, list] = {}
     report = []
-    for spec in table_specs(inputs, layout):
-        if only is not None and spec.name not in only:
-            continue
-        full = f"{spec.namespace}.{spec.name}"
-        fp = fingerprint(spark, spec, inputs, layout)
-        if table_property(spark, full, FINGERPRINT_PROPERTY) != fp:
-            df = spec.build()
-            key = list(spec.key)
-            if spec.keyed:
-                df = surrogate_key(df)
-                key = ["id"]
-            replace_table(df, spec.name, spec.namespace, key=key or None, required=spec.required,
-                          fingerprint=fp, properties=_counts(spark, spec, lookup))
-        if not spec.reported:
-            continue
-        matched = table_property(spark, full, MATCHED_PROPERTY)
-        report.append(
-            {
-                "table_name": spec.name,
-                "row_count": int(table_property(spark, full, ROW_COUNT_PROPERTY)),
-                "matched_rows": int(matched) if matched is not None else None,
-            }
-        )
+    for spec in specs:
+        full, error = f"{spec.namespace}.{spec.name}", None
+        try:
+            for name in spec.inputs:
+                if name not in signatures:
+                    signatures[name] = _input_signature(inputs[name])
+            mark = fingerprint(spec, signatures, layout)
+            if table_property(spark, full, FINGERPRINT_PROPERTY) != mark:
+                _write_table(spark, spec, mark)
+        except Exception as e:
+            log.exception("%s was not loaded; its previous version stays", full)
+            error = str(e).strip().split("\n\n")[0] or type(e).__name__
+        if spec.reported or error:
+            matched = table_property(spark, full, MATCHED_PROPERTY)
+            report.append(
+                {
+                    "table_name": spec.name,
+                    "row_count": int(table_property(spark, full, ROW_COUNT_PROPERTY) or 0),
+                    "matched_rows": int(matched) if matched is not None else None,
+                    "error": error,
+                }
+            )
     return report
 
 
-def _counts(spark: SparkSession, spec: TableSpec, lookup: DataFrame) -> Callable[[str], dict[str, str]]:
-    """Row count, and for coded tables matched rows, of a checked staging table."""
-
-    def compute(staging: str) -> dict[str, str]:
-        props = {ROW_COUNT_PROPERTY: str(spark.table(staging).count())}
-        if spec.match:
-            props[MATCHED_PROPERTY] = str(_matched_rows(spark, staging, *spec.match, lookup))
-        return props
-
-    return compute
-
-
-def publish_views(spark: SparkSession, layout: Layout = Layout(), include_undeployed: bool = False) -> DataFrame:
+def publish_views(
+    spark: SparkSession, layout: Layout = Layout(), include_undeployed: bool = False, only: Sequence[str] | None = None
+) -> DataFrame:
     """Create or replace the regional views; ``(view_name, row_count)`` per view."""
     ensure_namespace(spark, layout.public)
     counts = []
     for name, sql in published_views(layout, include_undeployed).items():
-        publish_view(spark, f"{layout.public}.{name}", sql)
-        counts.append((name, spark.table(f"{layout.public}.{name}").count()))
+        if only is None or name in only:
+            publish_view(spark, f"{layout.public}.{name}", sql)
+            counts.append((name, spark.table(f"{layout.public}.{name}").count()))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def warehouse_refresh(spark: SparkSession, inputs: Mapping[str, DataFrame], layout: Layout = Layout()) -> DataFrame:
-    """Rebuild the warehouse and report ``(table_name, row_count, loaded, matched_rows)`` per object."""
-    rows = build_tables(spark, inputs, layout)
+def warehouse_refresh(
+    spark: SparkSession, inputs: Mapping[str, DataFrame], layout: Layout = Layout(), script: str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse: ``(table_name, row_count, loaded, matched_rows, error)`` per object.
+
+    ``script``, a SQL file, runs over the written tables; the tables it creates become warehouse tables.
+    """
+    out = [
+        (r["table_name"], r["row_count"], r["error"] is None and r["row_count"] > 0, r["matched_rows"], r["error"])
+        for r in build_tables(spark, inputs, layout)
+    ]
+    if script:
+        out += [(t, n, n > 0, None, None) for t, n in run_script(spark, script, layout.public).items()]
     views = publish_views(spark, layout).collect()
-    out = [(r["table_name"], r["row_count"], r["row_count"] > 0, r["matched_rows"]) for r in rows]
-    out += [(v["view_name"], v["row_count"], v["row_count"] > 0, None) for v in views]
-    return spark.createDataFrame(out, "table_name string, row_count bigint, loaded boolean, matched_rows bigint")
+    out += [(v["view_name"], v["row_count"], v["row_count"] > 0, None, None) for v in views]
+    schema = "table_name string, row_count bigint, loaded boolean, matched_rows bigint, error string"
+    return spark.createDataFrame(out, schema)
 
 
 def probe_dataset_tables(spark: SparkSession, layout: Layout = Layout()) -> DataFrame:
     """``(table_name, loaded)`` for each table the dataset jobs write."""
-    where = {name: layout.internal if name in ("acronyms", "project_assets") else layout.external for name in DATASET_TABLES}
-    return load_probe(spark, [f"{where[n]}.{n}" for n in DATASET_TABLES])
+    return load_probe(spark, [f"{namespace_of(n, layout)}.{n}" for n in DATASET_TABLES])

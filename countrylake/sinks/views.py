@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countrylake.sinks.tables import replace_table
+
 
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """Create or replace the persistent view ``name`` defined by a Spark SQL query.
@@ -39,3 +42,24 @@ def sql_file_transform(
     for view, df in (inputs or {}).items():
         df.createOrReplaceTempView(view)
     return spark.sql(f"BEGIN\n{text.strip()}\nEND")
+
+
+def run_script(spark: SparkSession, path: str, namespace: str) -> dict[str, int]:
+    """Run a SQL script file and publish the tables it leaves in ``namespace``; returns their row counts.
+
+    The script works in a namespace of its own, made for this run and dropped after it, so its temporary tables leave
+    nothing behind, and a rerun replaces what the last one published.  A failing statement ends the step with its error
+    and publishes nothing.  Warehouse tables are read under their full names.
+    """
+    before, own = spark.catalog.currentDatabase(), f"script_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE NAMESPACE {own}")
+    try:
+        spark.catalog.setCurrentDatabase(own)
+        sql_file_transform(spark, path)
+        made = [t.name for t in spark.catalog.listTables(own) if not t.isTemporary]
+        for name in made:
+            replace_table(spark.table(f"{own}.{name}"), name, namespace)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+        spark.sql(f"DROP NAMESPACE {own} CASCADE")
+    return {name: spark.table(f"{namespace}.{name}").count() for name in made}

@@ -1,12 +1,13 @@
 """Scans that turn landed files and payloads into typed DataFrames."""
 
-from countrylake.sources.files import csv_scan, workbook_grid, xlsx_scan
+from countrylake.sources.files import MissingColumn, csv_scan, workbook_files, xlsx_scan
 from countrylake.sources.indicators import (
     empty_answers,
     http_transport,
     indicator_fetch,
     indicator_json_flatten,
     latest_fetch,
+    latest_observations,
     replay_transport,
 )
 from countrylake.sources.pages import form_feed_pages, page_scan
@@ -15,6 +16,7 @@ from countrylake.sources.series import MissingDimension, period_columns, period_
 from countrylake.sources.sheets import sheet_grid_scan
 
 __all__ = [
+    "MissingColumn",
     "MissingDimension",
     "csv_scan",
     "default_seed",
@@ -24,6 +26,7 @@ __all__ = [
     "indicator_fetch",
     "indicator_json_flatten",
     "latest_fetch",
+    "latest_observations",
     "page_scan",
     "period_columns",
     "period_date",
@@ -32,6 +35,6 @@ __all__ = [
     "seed_countries",
     "sheet_grid_scan",
     "wide_series_scan",
-    "workbook_grid",
+    "workbook_files",
     "xlsx_scan",
 ]

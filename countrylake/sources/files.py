@@ -1,8 +1,8 @@
 """File scans: CSV and XLSX workbooks.
 
 CSV goes through Spark's own reader.  Workbooks are zip archives of XML; one task
-reads each file's first sheet into ``(path, row_no, cells)`` rows with the standard
-library, and the header projection and type inference run as Spark expressions.
+reads each file's first sheet into rows with the standard
+library and binds it by the file's own header; types are applied as Spark expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,7 @@ from countrylake.session import ship_to_executors
 
 CSV_SUFFIXES = (".csv",)
 WORKBOOK_SUFFIXES = (".xlsx",)
-GRID_SCHEMA = "path string, row_no int, cells array<string>"
-
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ROWS_PER_BATCH = 5_000
 
 
 def _check_suffix(paths: Sequence[str], allowed: tuple[str, ...]) -> None:
@@ -95,7 +92,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string item: one piece, or several formatted ones; reading aids are no part of it."""
+    pieces = [*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)]
+    return "".join(t.text or "" for t in pieces)
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -110,94 +109,96 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def workbook_rows(content: bytes) -> list[list[str | None]]:
-    """Cell values of a workbook's first sheet, as text, skipped cells as NULL."""
+def workbook_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Row number and cells, as text, of each stored row of a workbook's first sheet; skipped cells are None."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-    rows: list[list[str | None]] = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        r = int(row.get("r", len(rows) + 1))
-        while len(rows) < r - 1:
-            rows.append([])
-        cells: list[str | None] = []
-        for c in row.findall("m:c", _NS):
-            idx = _column_index(c.get("r")) if c.get("r") else len(cells)
-            while len(cells) < idx:
-                cells.append(None)
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text_of(node) if node is not None else None
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            else:
-                value = v.text if v is not None else None
-            cells.append(value)
-        rows.append(cells)
-    return rows
-
-
-def _grid_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = workbook_rows(bytes(content))
-            yield pd.DataFrame(
-                {"path": [path] * len(rows), "row_no": list(range(1, len(rows) + 1)), "cells": rows}
-            )
-
-
-def workbook_grid(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``(path, row_no, cells)`` for every row of each workbook's first sheet.
-
-    Each file is one task: ``binaryFile`` hands the bytes to a pandas batch
-    function; rows count from 1.
-    """
+        number = 0
+        with z.open(_first_sheet_path(z)) as sheet:
+            for _, row in ElementTree.iterparse(sheet):
+                if row.tag == f"{{{_NS['m']}}}row":
+                    number = int(row.get("r", number + 1))
+                    yield number, _cells(row, shared)
+                    row.clear()
+
+
+def _cells(row, shared: list[str]) -> list[str | None]:
+    cells: list[str | None] = []
+    for c in row.findall("m:c", _NS):
+        place = _column_index(c.get("r")) if c.get("r") else len(cells)
+        cells += [None] * (place - len(cells))
+        kind, v = c.get("t", "n"), c.findtext("m:v", None, _NS)
+        if kind == "inlineStr":
+            node = c.find("m:is", _NS)
+            v = None if node is None else _text_of(node)
+        elif v is not None and kind == "s":
+            v = shared[int(v)]
+        elif v is not None and kind == "b":
+            v = "TRUE" if v == "1" else "FALSE"
+        cells.append(v)
+    return cells
+
+
+class MissingColumn(ValueError):
+    """A workbook's header lacks a requested column."""
+
+
+def _bound_rows(columns: list[str], header_row: int):
+    """(file_id, file_name, content) to the wanted cells of each row below the header, found by the file's own header."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_id, name, content in batch.itertuples(index=False):
+                places, rows = None, []
+                for number, cells in workbook_rows(bytes(content)):
+                    if number == header_row:
+                        header = [(h or "").lower() for h in cells]
+                        missing = [c for c in columns if c.lower() not in header]
+                        if missing:
+                            raise MissingColumn(f"{name} has no column {', '.join(missing)}")
+                        places = [header.index(c.lower()) for c in columns]
+                    elif number > header_row and places is not None:
+                        rows.append((file_id, name, number, [cells[i] if i < len(cells) else None for i in places]))
+                        if len(rows) == _ROWS_PER_BATCH:
+                            yield pd.DataFrame(rows, columns=["file_id", "file_name", "row_no", "cells"])
+                            rows = []
+                if places is None:
+                    raise MissingColumn(f"{name} has no header row, so no column {', '.join(columns)}")
+                yield pd.DataFrame(rows, columns=["file_id", "file_name", "row_no", "cells"])
+
+    return run
+
+
+def workbook_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``(file_id, file_name, content)`` of the workbooks below ``paths``; a file's id is its path."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     _check_suffix(paths, WORKBOOK_SUFFIXES)
-    ship_to_executors(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
-    n = max(1, files.select("path").count())
-    return files.select("path", "content").repartition(n, "path").mapInPandas(_grid_batches, GRID_SCHEMA)
+    return files.select(F.col("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
 
 
-def xlsx_scan(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    columns: Sequence[str] | None = None,
-    header_row: int = 1,
-) -> DataFrame:
-    """Read the first sheet of each workbook, its first row as header, with inferred types.
+def xlsx_scan(files: DataFrame, schema: T.StructType | str, header_row: int = 1) -> DataFrame:
+    """The first sheet of every workbook as one typed table: ``file_id``, ``file_name``, ``row_no`` and ``schema``.
 
-    A column whose every value is an integer becomes ``bigint``, one whose every
-    value is a number ``double``; the rest stay text.  ``columns`` prunes the
-    output to the named header columns.
+    ``files`` holds ``file_id``, ``file_name`` and ``content``, landed in a table or read by ``workbook_files``.  Each
+    file's own header says which column is which, without regard to case or order; a file that lacks one fails the job
+    with ``MissingColumn``.  Further columns are left out, text stays as it is, and empty cells are NULL.
     """
-    grid = workbook_grid(spark, paths)
-    header = grid.where(F.col("row_no") == header_row).select("cells").limit(1).collect()
-    if not header:
-        raise ValueError("workbook has no header row")
-    names = [str(h) if h is not None else f"column_{i + 1}" for i, h in enumerate(header[0]["cells"])]
-    wanted = [(i, n) for i, n in enumerate(names) if columns is None or n in columns]
-    body = grid.where(F.col("row_no") > header_row).select(
-        *[F.get(F.col("cells"), i).alias(n) for i, n in wanted]
+    ship_to_executors(files.sparkSession)
+    wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    id_type = files.schema["file_id"].dataType.simpleString()
+    rows = files.select("file_id", "file_name", "content").mapInPandas(
+        _bound_rows(wanted.names, header_row), f"file_id {id_type}, file_name string, row_no int, cells array<string>"
     )
-    probes = body.agg(
-        *[F.bool_and(F.col(f"`{n}`").isNull() | F.col(f"`{n}`").rlike(_INTEGER_TEXT)).alias(f"i{i}") for i, n in wanted],
-        *[F.bool_and(F.col(f"`{n}`").isNull() | F.col(f"`{n}`").rlike(_NUMBER_TEXT)).alias(f"d{i}") for i, n in wanted],
-    ).first()
-    exprs = []
-    for i, n in wanted:
-        c = F.col(f"`{n}`")
-        if probes[f"i{i}"]:
-            c = c.cast("long")
-        elif probes[f"d{i}"]:
-            c = c.cast("double")
-        exprs.append(c.alias(n))
-    return normalize_schema(body.select(*exprs))
+    return rows.select(
+        "file_id", "file_name", "row_no",
+        *[_typed(F.get("cells", F.lit(i)), f.dataType).alias(f.name) for i, f in enumerate(wanted)],
+    )
+
+
+def _typed(cell: Column, kind: T.DataType) -> Column:
+    """Workbooks store every number as a floating one, so integers may carry an exponent or a fraction of zero."""
+    return cell.cast("double").cast(kind) if isinstance(kind, T.IntegralType) else cell.cast(kind)

@@ -72,6 +72,24 @@ def latest_fetch(payloads: DataFrame) -> DataFrame:
     )
 
 
+def latest_observations(payloads: DataFrame) -> DataFrame:
+    """``(indicator_id, page, metric, country, date, value)`` of each page's latest fetch.
+
+    Payloads are parsed where they are read, so only observations move.  A newer fetch without observations still
+    replaces an older one.
+    """
+    parsed = F.transform(
+        observations(F.col("payload")),
+        lambda o: F.struct(
+            o["indicator"]["value"].alias("metric"), o["country"]["value"].alias("country"),
+            o["date"].alias("date"), o["value"].alias("value"),
+        ),
+    )
+    fetches = payloads.select("indicator_id", "page", F.struct("fetched_at", "fetch_id", parsed.alias("found")).alias("fetch"))
+    latest = fetches.groupBy("indicator_id", "page").agg(F.max("fetch").alias("fetch"))
+    return latest.select("indicator_id", "page", F.inline("fetch.found"))
+
+
 def empty_answers(answers: DataFrame) -> DataFrame:
     """Answers that hold no observations, with their status and a reason."""
     obs = observations(F.col("payload"))
@@ -105,25 +123,30 @@ def replay_transport(landed: DataFrame) -> Transport:
     return transport
 
 
-def http_transport(url_template: str, quota: int = 4, timeout: float = 60.0) -> Transport:
+def http_transport(url_template: str, quota: int = 4, timeout: float = 60.0, attempts: int = 3) -> Transport:
     """A transport that GETs ``url_template.format(indicator_id=..., page=...)``.
 
     Requests are spread over ``quota`` partitions and each task fetches its share
-    one after another, so at most ``quota`` requests are in flight at once.
+    one after another, so at most ``quota`` requests are in flight at once.  A request
+    that times out or finds no server is repeated, and after ``attempts`` recorded with
+    status 504 and the cause.
     """
 
+    def answer(url: str) -> tuple[int, str]:
+        for _ in range(attempts):
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    return getattr(resp, "status", None) or 200, resp.read().decode("utf-8")
+            except urllib.error.HTTPError as err:
+                return err.code, err.read().decode("utf-8", "replace")
+            except OSError as err:
+                cause = str(err)
+        return 504, cause
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            status, body = [], []
-            for ind, page in zip(batch["indicator_id"], batch["page"]):
-                url = url_template.format(indicator_id=ind, page=int(page))
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        status.append(getattr(resp, "status", None) or 200)
-                        body.append(resp.read().decode("utf-8"))
-                except urllib.error.HTTPError as err:
-                    status.append(err.code)
-                    body.append(err.read().decode("utf-8", "replace"))
+            urls = [url_template.format(indicator_id=i, page=int(p)) for i, p in zip(batch["indicator_id"], batch["page"])]
+            status, body = zip(*map(answer, urls)) if urls else ((), ())
             yield pd.DataFrame(
                 {"indicator_id": batch["indicator_id"], "page": batch["page"], "http_status": status, "payload": body}
             )

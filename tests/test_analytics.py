@@ -70,3 +70,47 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
             assert sorted(map(tuple, job(spark, folder).collect()), key=repr) == before[job.__name__]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _incidents(spark, rows):
+    return spark.createDataFrame(rows, "country_code string, eventid long, iyear int, imonth int, iday int")
+
+
+def test_monthly_trend_fills_quiet_months_and_flags_surges(spark):
+    rows = [("OMN", 1, 2000, 0, 0), ("OMN", 1, 2000, 1, 5), ("OMN", 2, 2001, 1, 1), ("OMN", 3, 2001, 1, 9), ("OMN", 4, 2001, 2, 1), (None, 5, 2001, 3, 1)]
+    found = analytics.incident_monthly_trend(_incidents(spark, rows)).orderBy("country_code", "month").collect()
+    assert [tuple(r)[2:] for r in found[:1]] == [(1, None, None)]  # the rows without a code
+    own = [(str(r["month"]), r["incidents"], r["previous_mean"], r["surge"]) for r in found[1:]]
+    assert len(own) == 14 and own[0] == ("2000-01-01", 1, None, None) and own[11] == ("2000-12-01", 0, None, None)
+    assert own[12] == ("2001-01-01", 2, 1 / 12, True) and own[13] == ("2001-02-01", 1, 2 / 12, False)
+
+
+def test_conflicts_count_missing_as_a_value(spark):
+    nan = float("nan")
+    rows = [(1, "a", 0.0, None), (1, "A", -0.0, nan), (1, "A", 0.0, nan), (2, "x", 3.0, 1.0), (2, "x", None, 1.0), (3, "y", 1.0, 1.0), (4, "z", 2.0, 2.0), (4, "z", 2.0, 2.0)]
+    found = analytics.report_conflicts(spark.createDataFrame(rows, "eventid long, name string, n double, m double"))
+    assert sorted(map(tuple, found.collect())) == [(1, "name", 3, 2), (2, "n", 2, 2)]
+
+
+def test_suggestions_use_plain_names_and_the_nearer_of_name_and_alias(spark):
+    lookup = spark.createDataFrame(
+        [(1, "Turkey", "TUR", "T\u00fcrkiye"), (2, "Qatar", "QAT", None), (3, "Oman", None, "Oman"), (None, None, None, "Nowhere")],
+        "id int, name string, iso3 string, knoema_country_name string",
+    )
+    names = spark.createDataFrame([("TURKIYE",), (" Q\u00e1tar",), ("Omam",), ("Nowhere",), (None,), ("Omam",)], "name string")
+    found = {r["name"]: tuple(r)[1:] for r in analytics.alias_suggestions(names, lookup).collect()}
+    assert found["TURKIYE"] == ("Turkey", "TUR", 0) and found[" Q\u00e1tar"] == ("Qatar", "QAT", 0)
+    assert found["Omam"] == ("Oman", None, 1) and len(found) == 4 and found["Nowhere"][2] > 2
+
+
+def test_panel_takes_the_greatest_value_and_keeps_single_sources(spark):
+    incidents = spark.createDataFrame([("OMN", "2001-02-03", 2.0), ("OMN", "2001-05-01", float("nan")), (None, "2001-05-01", 1.0)], "country_code string, eventdate string, nkill double")
+    rankings = spark.createDataFrame([("OMN", 2001, 3.0), ("OMN", 2001, 4.0), ("QAT", 2002, float("nan"))], "country_code string, report_year int, gti_score double")
+    total = ("Victims of intentional homicide", "Counts", "Total", "Total", "Total", "Total")
+    crime = spark.createDataFrame(
+        [("QAT", "2003-01-01", 0.0, *total), ("QAT", "2003-01-01", 9.0, *total[:5], "18-29")],
+        "iso3_code string, year string, value double, indicator string, measurement string, dimension string, category string, sex string, age string",
+    )
+    rates = spark.createDataFrame([("OMN", "2001-01-01", analytics.HOMICIDE_RATE, 0.5)], "country_code string, year string, metric string, value double")
+    found = analytics.country_year_panel(incidents, rankings, crime.withColumn("year", F.to_date("year")), rates.withColumn("year", F.to_date("year")))
+    assert sorted(map(tuple, found.collect())) == [("OMN", 2001, 2, 2.0, 4.0, None, 0.5), ("QAT", 2003, 0, 0.0, None, 0.0, None)]

@@ -8,10 +8,11 @@ import pytest
 from folders import data_folder
 from pyspark.sql import functions as F
 
-from countrylake import jobs
+from countrylake import jobs, streaming
 from countrylake.functions import normalize_timestamp
 from countrylake.sinks.tables import replace_table
 from countrylake.sources.files import csv_scan
+from countrylake.streaming import quakes
 
 
 def test_registered_stream_reads_a_folder_and_resumes(spark, scratch_dir):
@@ -23,6 +24,24 @@ def test_registered_stream_reads_a_folder_and_resumes(spark, scratch_dir):
     rows = jobs.quake_stream_ingest(spark, scratch_dir)
     events = feed.select("net", "event_code").distinct().count()
     assert 0 < first <= events == rows.count()
+    table = f"quake_latest_{streaming.stream_name(scratch_dir)}"
+    log = spark.table(f"streams.{table}_log").count()
+    assert events < log <= feed.count()  # late reports were added, stored ones not written again
+    streaming.compact(spark, "streams", table, quakes.KEY, quakes.NEWEST)
+    assert spark.table(f"streams.{table}_log").count() == events
+    assert jobs.quake_stream_ingest(spark, scratch_dir).count() == events
+
+
+def test_registered_payload_stream_resumes_and_replaces_pages(spark, scratch_dir):
+    landed = spark.read.parquet(f"{data_folder('sf0.001')}/indicator_payloads.parquet")
+    target = f"{scratch_dir}/indicator_payloads.parquet"
+    landed.where("fetch_id % 2 = 0").write.parquet(target)
+    jobs.payload_stream_flatten(spark, scratch_dir)
+    landed.where("fetch_id % 2 = 1").write.mode("append").parquet(target)
+    columns = ["metric", "country", "year", "value"]
+    found = jobs.payload_stream_flatten(spark, scratch_dir).select(columns)
+    expected = jobs.indicator_dataset(spark, scratch_dir).select(columns)
+    assert expected.count() and not expected.exceptAll(found).count() and not found.exceptAll(expected).count()
 
 
 def test_required_column_without_a_key_blocks_publishing(spark):

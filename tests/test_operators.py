@@ -186,19 +186,20 @@ def test_melt_series_keeps_missing_cells(spark):
     assert out.count() == 4 and out.where(F.col("value").isNull()).count() == 1
 
 
-def test_series_matrix_round_trip(spark):
-    from countrylake.sources.series import period_date
-
-    rows = spark.createDataFrame(
-        [("Oman", "Burglary count", 1.0, 2.0), ("Qatar", "Burglary count", None, 5.0)],
-        "country string, variable string, d2000_01_01 double, d2001_01_01 double",
-    )
-    matrix, dims = op.series_to_matrix(rows, ["country", "variable"], ["d2000_01_01", "d2001_01_01"],
-                                       lambda c: period_date(F.lit(c)))
-    assert matrix.count() == 2 and len(matrix.columns) == 3
-    back = op.matrix_to_series(matrix, "date", dims, period_format="'d'yyyy_MM_dd")
-    got = {(r["country"], r["d2000_01_01"], r["d2001_01_01"]) for r in back.collect()}
-    assert got == {("Oman", 1.0, 2.0), ("Qatar", None, 5.0)}
+def test_matrix_becomes_one_row_per_series_and_keeps_repeated_ones(spark):
+    # Made-up export lines for the test, in no order: the second and third series are the same, with other values.
+    lines = [
+        ["2001-01-01", "2.0", "", "7"], ["Country", "Oman", "Qatar", "Qatar"], ["2000-01-01", "1.0", "5e-06"],
+        ["Indicator", "Thefts", "Thefts", "Thefts"],
+    ]
+    rows = spark.createDataFrame([(1, "crime", x) for x in lines], "export_id long, dataset string, cells array<string>")
+    found = op.matrix_to_series(rows, {"country": ["Country", "Location"], "variable": ["Indicator"]}).orderBy("series_no").collect()
+    got = [(r["series_no"], r["country"], r["variable"], [(str(o["date"]), o["value"]) for o in r["observations"]]) for r in found]
+    assert got == [
+        (1, "Oman", "Thefts", [("2000-01-01", 1.0), ("2001-01-01", 2.0)]),
+        (2, "Qatar", "Thefts", [("2000-01-01", 5e-06)]),
+        (3, "Qatar", "Thefts", [("2001-01-01", 7.0)]),
+    ]
 
 
 def test_grid_crop_and_sheet_scan(spark):

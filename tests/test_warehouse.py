@@ -17,7 +17,7 @@ from countrylake.plans import refresh
 from countrylake.plans.published import Layout
 from countrylake.sinks.tables import load_probe, replace_table
 from countrylake.sinks.views import drop_view, sql_file_transform
-from countrylake.sources.files import csv_scan, xlsx_scan
+from countrylake.sources.files import csv_scan, workbook_files, xlsx_scan
 from countrylake.sources.indicators import empty_answers, indicator_fetch, replay_transport
 from countrylake.streaming import payload_observations, payload_stream_flatten, quake_stream_ingest
 
@@ -141,7 +141,7 @@ def test_csv_scan_keeps_text_and_rejects_other_files(spark, scratch_dir):
         csv_scan(spark, os.path.join(scratch_dir, "report.pdf"))
 
 
-def _tiny_workbook() -> bytes:
+def _tiny_workbook(header=("Year", "country", "value")) -> bytes:
     # A made-up two-column workbook with a shared string, an inline string and a skipped cell.
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -149,9 +149,9 @@ def _tiny_workbook() -> bytes:
         "xl/workbook.xml": f'<workbook {ns} {rel}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
         '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>',
-        "xl/sharedStrings.xml": f"<sst {ns}><si><t>Year</t></si><si><t>country</t></si><si><t>Oman</t></si></sst>",
+        "xl/sharedStrings.xml": f"<sst {ns}><si><t>{header[0]}</t></si><si><r><t>{header[1][:3]}</t></r><r><t>{header[1][3:]}</t></r></si><si><t>Oman</t></si></sst>",
         "xl/worksheets/sheet1.xml": f'<worksheet {ns}><sheetData>'
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t>value</t></is></c></row>'
+        f'<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t>{header[2]}</t></is></c></row>'
         '<row r="2"><c r="A2"><v>2019</v></c><c r="B2" t="s"><v>2</v></c><c r="C2"><v>1.5</v></c></row>'
         '<row r="3"><c r="A3"><v>2020</v></c><c r="C3"><v>2</v></c></row>'
         "</sheetData></worksheet>",
@@ -163,16 +163,31 @@ def _tiny_workbook() -> bytes:
     return buf.getvalue()
 
 
-def test_xlsx_scan_reads_the_first_sheet(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "books")
+def _write_books(folder, **books):
     os.makedirs(folder)
-    with open(os.path.join(folder, "stats.xlsx"), "wb") as fh:
-        fh.write(_tiny_workbook())
-    df = xlsx_scan(spark, folder)
-    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+    for name, header in books.items():
+        with open(os.path.join(folder, f"{name}.xlsx"), "wb") as fh:
+            fh.write(_tiny_workbook(header))
+
+
+def test_xlsx_scan_binds_each_workbook_by_its_own_header(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "books")
+    _write_books(folder, a=("Year", "country", "value"), b=("value", "Country", "year"))
+    df = xlsx_scan(workbook_files(spark, folder), "year long, country string, value double")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields[3:]] == [
         ("year", "bigint"), ("country", "string"), ("value", "double"),
     ]
-    assert sorted(tuple(r) for r in df.collect()) == [(2019, "Oman", 1.5), (2020, None, 2.0)]
+    assert sorted(tuple(r)[1:] for r in df.collect()) == [
+        ("a.xlsx", 2, 2019, "Oman", 1.5), ("a.xlsx", 3, 2020, None, 2.0),
+        ("b.xlsx", 2, 1, "Oman", 2019.0), ("b.xlsx", 3, 2, None, 2020.0),
+    ]
+
+
+def test_xlsx_scan_names_the_file_and_the_missing_column(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "books")
+    _write_books(folder, a=("Year", "country", "value"), other=("Year", "country", "amount"))
+    with pytest.raises(Exception, match="other.xlsx has no column value"):
+        xlsx_scan(workbook_files(spark, folder), "value double").collect()
 
 
 def test_sql_script_runs_as_one_step(spark):
