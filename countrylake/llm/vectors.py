@@ -14,7 +14,8 @@ from countrylake.llm.graph import connected_components
 from countrylake.llm.samples import hashed_sample
 from countrylake.session import ensure_checkpoint_dir
 
-_BLOCK = 2048  # indexed vectors of a list that one task searches
+_BLOCK = 4096  # stored vectors, and as many searching ones, that one task compares
+_FEWEST_LISTS, _MOST_LISTS, _PER_LIST = 32, 512, 2000
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -39,6 +40,7 @@ class VectorIndex:
     centres: np.ndarray
     books: list[np.ndarray]
     reach: float  # the distance of unit vectors at the wanted cosine
+    apart: np.ndarray  # distances between the coarse centres
 
     def probes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and a mask of all lists it must search.
@@ -48,8 +50,7 @@ class VectorIndex:
         """
         distance = (x**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1) - 2 * x @ self.centres.T
         own = distance.argmin(axis=1)
-        apart = np.sqrt(((self.centres[own][:, None] - self.centres[None]) ** 2).sum(axis=2))
-        return own, distance - distance.min(axis=1, keepdims=True) <= self.reach * apart + 1e-9
+        return own, distance - distance.min(axis=1, keepdims=True) <= self.reach * self.apart[own] + 1e-9
 
     def encode(self, residuals: np.ndarray) -> np.ndarray:
         parts = np.array_split(residuals, len(self.books), axis=1)
@@ -72,7 +73,8 @@ def fit_index(sample: np.ndarray, cosine: float, lists: int = 32, parts: int = 8
     centres = _k_means(sample, lists)
     residuals = sample - centres[_nearest(sample, centres)]
     books = [_k_means(p, codes) for p in np.array_split(residuals, min(parts, sample.shape[1]), axis=1)]
-    return VectorIndex(centres, books, float(np.sqrt(2 - 2 * cosine)))
+    apart = np.stack([np.linalg.norm(centres - c, axis=1) for c in centres])
+    return VectorIndex(centres, books, float(np.sqrt(2 - 2 * cosine)), apart)
 
 
 def _placed(index: VectorIndex):
@@ -81,42 +83,46 @@ def _placed(index: VectorIndex):
             x = np.stack(batch["vector"].to_numpy()).astype(float)
             own, probes = index.probes(x / np.linalg.norm(x, axis=1, keepdims=True))
             row, place = np.nonzero(probes)
-            yield batch.iloc[row].assign(place=place, native=own[row] == place)
+            yield batch.iloc[row].assign(place=place, home=own[row])
 
     return run
 
 
 def _searched(index: VectorIndex, cosine: float):
+    """Links between the searching and the stored vectors of one block pair, as a forest with link counts."""
+
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
+        rows = rows.sort_values(["stored", "node"], ignore_index=True)
         x = np.stack(rows["vector"].to_numpy()).astype(float)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        node, copies, native = (rows[c].to_numpy() for c in ("node", "copies", "native"))
-        stored = np.flatnonzero(native & (rows["block"].to_numpy() == int(key[2])))
-        own, probes = index.probes(x)
-        centre = index.centres[int(key[1])]
-        codes = index.encode(x[stored] - centre)
-        loss = np.linalg.norm(x[stored] - centre - index.decode(codes), axis=1)
+        node, copies, home = (rows[c].to_numpy() for c in ("node", "copies", "home"))
+        asking = int((~rows["stored"]).sum())
+        place, kept = int(key[1]), x[asking:]
         links, label = np.zeros(len(x), np.int64), np.arange(len(x))
-        back = np.zeros(len(x), np.int64)
-        for a in range(0, len(x) if len(stored) else 0, 512):
-            near = index.table_distances(x[a : a + 512] - centre, codes) <= (index.reach + loss + 1e-6) ** 2
-            q, s = np.nonzero(near)
-            q, s = q + a, stored[s]
-            exact = np.einsum("ij,ij->i", x[q], x[s]) >= cosine
-            q, s = q[exact & (node[q] != node[s])], s[exact & (node[q] != node[s])]
-            mutual = ~native[q] & probes[s, own[q]]  # found in both lists: the smaller id's search counts
-            q, s = q[~mutual | (node[q] < node[s])], s[~mutual | (node[q] < node[s])]
-            np.add.at(links, q, copies[s])
-            np.add.at(back, s[~native[q]], copies[q[~native[q]]])  # a visitor's link counts for both ends
-            while True:
-                least = np.minimum(label[q], label[s])
-                if (label[q] == label[s]).all():
-                    break
-                np.minimum.at(label, q, least)
-                np.minimum.at(label, s, least)
-        used = (links + back > 0) | (label != np.arange(len(x)))
-        return pd.DataFrame({"node": node[used], "other": node[label[used]], "links": (links + back)[used]})
+        if 0 < asking < len(x):
+            centre = index.centres[place]
+            codes = index.encode(kept - centre)
+            bound = (index.reach + np.linalg.norm(kept - centre - index.decode(codes), axis=1) + 1e-6) ** 2
+            probes = index.probes(kept)[1]
+            for a in range(0, asking, 512):
+                some = slice(a, min(a + 512, asking))
+                near = index.table_distances(x[some] - centre, codes) <= bound
+                near &= node[some, None] != node[asking:]
+                q, s = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                close = near[np.ix_(q, s)] & (x[some][q] @ kept[s].T >= cosine)
+                q, s = (y[i] for y, i in zip((q + a, s), np.nonzero(close), strict=True))
+                visits = home[q] != place
+                once = ~(visits & probes[s, home[q]]) | (node[q] < node[asking + s])  # else found in both lists
+                q, s, visits = q[once], s[once], visits[once]
+                np.add.at(links, q, copies[asking + s])
+                np.add.at(links, asking + s[visits], copies[q[visits]])  # a visitor's link counts for both ends
+                s += asking
+                while (label[q] != label[s]).any():
+                    least = np.minimum(label[q], label[s])
+                    np.minimum.at(label, q, least)
+                    np.minimum.at(label, s, least)
+        used = (links > 0) | (label != np.arange(len(x)))
+        return pd.DataFrame({"node": node[used], "other": node[label[used]], "links": links[used]})
 
     return run
 
@@ -132,8 +138,9 @@ def near_duplicate_vectors(
     """Vectors of one label whose cosine similarity is at least `cosine`, and the classes that these links form.
 
     Equal vectors are one entry from here on. The index is trained on at most `most_training_vectors` entries and holds
-    all; table lookups on residual codes discard what cannot be near, given each code's own loss, and exact cosines in
-    double precision decide the rest. Long lists are dealt out in blocks.
+    all, in more lists as their number grows; table lookups on residual codes discard what cannot be near, given each
+    code's own loss, and exact cosines in double precision decide the rest. A long list is dealt out as pairs of blocks,
+    so no task holds more than some thousand vectors.
 
     Returns one row per input row: vec_id, n_links, component_id, kept. Vectors that are null, zero, of another length
     than most, or hold null or non-finite values, and rows without a label, link with nothing.
@@ -154,15 +161,27 @@ def near_duplicate_vectors(
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     entries = entries.where(F.size("vector") == common["size"])
     sample = hashed_sample(entries.select("vector"), "vector", most_training_vectors)
-    index = fit_index(np.array([r["vector"] for r in sample]), cosine)
+    lists = min(max(_FEWEST_LISTS, common["count"] // _PER_LIST), _MOST_LISTS)
+    index = fit_index(np.array([r["vector"] for r in sample]), cosine, lists)
+    kind = entries.schema["label"].dataType.simpleString()
     placed = entries.mapInPandas(
-        _placed(index), "label " + entries.schema["label"].dataType.simpleString() + ", vector array<double>, node long, copies long, place int, native boolean"
+        _placed(index), f"label {kind}, vector array<double>, node long, copies long, place int, home int"
+    )
+    native = F.col("home") == F.col("place")
+    sizes = placed.groupBy("label", "place").agg(
+        F.ceil(F.count_if(native) / _BLOCK).cast("int").alias("blocks"), F.ceil(F.count("*") / _BLOCK).cast("int").alias("turns")
+    )
+    dealt = placed.join(sizes, ["label", "place"]).where("blocks > 0")
+    block, turn = (F.pmod(F.xxhash64("node", F.lit(i)), F.col(c)).cast("int") for i, c in enumerate(("blocks", "turns")))
+    asking = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), turn.alias("turn"), F.lit(False).alias("stored"))
+    )
+    stored = F.transform(
+        F.sequence(F.lit(0), F.col("turns") - 1), lambda t: F.struct(block.alias("block"), t.alias("turn"), F.lit(True).alias("stored"))
     )
-    sizes = placed.groupBy("label", "place").agg(F.ceil(F.count_if("native") / _BLOCK).cast("int").alias("blocks"))
-    dealt = placed.join(sizes, ["label", "place"]).where("blocks > 0").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     found = (
-        dealt.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("label", "place", "task")
+        dealt.select("label", "place", "vector", "node", "copies", "home", F.inline(F.when(native, F.concat(asking, stored)).otherwise(asking)))
+        .groupBy("label", "place", "block", "turn")
         .applyInPandas(_searched(index, cosine), "node long, other long, links long")
         .checkpoint()
     )

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from countrylake.llm import vectors
 from countrylake.llm.boilerplate import remove_shared_lines
 from countrylake.llm.exact import exact_duplicates
 from countrylake.llm.graph import connected_components
@@ -143,7 +144,9 @@ def test_shared_lines_go_and_columns_stay(spark):
     assert rows[0]["bucket"] == "x" and rows[0]["lines_removed"] == 1
 
 
-def test_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_vectors_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "_BLOCK", block)
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 16))
     x = np.concatenate([base, base, base + draw.normal(0, 0.12, base.shape), base + draw.normal(0, 0.16, base.shape)]).astype("f4")
@@ -201,9 +204,9 @@ def test_models_learn_and_handle_odd_texts(spark):
 
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
-    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    no_vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     results = [
         jaccard_components(none), exact_duplicates(none), license_report(none), mix_sources(none),
-        remove_shared_lines(none), pack_documents(none, default_vocabulary()), near_duplicate_vectors(vectors),
+        remove_shared_lines(none), pack_documents(none, default_vocabulary()), near_duplicate_vectors(no_vectors),
     ]
     assert [r.count() for r in results] == [0] * 7
