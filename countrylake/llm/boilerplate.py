@@ -35,7 +35,7 @@ def remove_shared_lines(
     text_column: str = "text",
     min_sites: int = 10,
 ) -> DataFrame:
-    """The documents without the lines that many sites share, all columns kept, and `lines_removed` added.
+    """The documents without the lines that many sites share, all columns kept, and `lines_removed` added or replaced.
 
     Null texts stay null, a text whose lines all go becomes empty, and rows without an id stay unchanged. Blank lines
     stay where they are.
@@ -43,16 +43,21 @@ def remove_shared_lines(
     shared = shared_lines(documents, site_column, text_column, min_sites).select("line").checkpoint()
     lines = F.split(F.col(text_column).cast("string"), "\n")
     hits = (
-        documents.select(F.col(id_column).alias("_id"), F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line"))
+        documents.select(F.col(id_column).alias("id"), F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line"))
         .join(shared, "line")
-        .groupBy("_id")
-        .agg(F.collect_set("line").alias("_drop"))
+        .groupBy("id")
+        .agg(F.collect_set("line").alias("drop"))
     )
-    kept = F.filter(lines, lambda x: ~F.array_contains("_drop", F.xxhash64(x)))
-    changed = F.col("_drop").isNotNull()
-    return (
-        documents.join(hits, F.col(id_column) == F.col("_id"), "left")
-        .withColumn("lines_removed", F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"))
-        .withColumn(text_column, F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(text_column)))
-        .drop("_id", "_drop")
+    names = [c for c in documents.columns if c != "lines_removed"]
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))  # keeps names from clashing
+    lines = F.split(F.col(f"row.`{text_column}`").cast("string"), "\n")
+    kept = F.filter(lines, lambda x: ~F.array_contains("drop", F.xxhash64(x)))
+    changed = F.col("drop").isNotNull()
+    cleaned = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(f"row.`{text_column}`"))
+    removed = F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long")
+    result = whole.join(hits, F.col(f"row.`{id_column}`") == F.col("id"), "left").select(
+        "row", cleaned.alias("cleaned"), removed.alias("removed")
+    )
+    return result.select(
+        *[F.col("cleaned" if c == text_column else f"row.`{c}`").alias(c) for c in names], F.col("removed").alias("lines_removed")
     )
