@@ -100,6 +100,31 @@ def test_licenses(spark):
     assert [r["n_words"] for r in rows][:4] == [0, 0, 1, 9]
 
 
+def test_licenses_that_differ_in_one_word(spark):
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    header = "GNU {}General Public License as published by the Free Software Foundation{} version {}"
+    work = "This work is licensed under the GNU {}General Public License{}."
+    deal = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal {} the Software without restriction"
+    )
+    expected = {
+        by.format(""): "cc-by", by.format("-NonCommercial"): "cc-by-nc", by.format("-ShareAlike"): "cc-by-sa",
+        by.format("-Non-Commercial-Share Alike"): "cc-by-nc-sa", by.format("-NoDerivatives"): "cc-by-nd",
+        "licensed under CC BY-SA 3.0": "cc-by-sa",
+        header.format("", "; either", "2 of the License"): "gpl-2", header.format("", ", either", "3 of the License"): "gpl-3",
+        header.format("", ", either", "3, or (at your option) any later version"): "gpl-3",
+        header.format("", ";", "2 of the License"): "gpl-2", header.format("Lesser ", ", either", "3 of the License"): "lgpl-3",
+        header.format("Lesser ", "; either", "2.1 of the License"): "lgpl-2.1",
+        header.format("Affero ", ", either", "3 of the License"): "agpl-3",
+        work.format("", ""): "gpl", work.format("", " version 1"): "gpl", work.format("", " version 2"): "gpl-2",
+        work.format("", " v3"): "gpl-3", work.format("", " (GPL) version 3"): "gpl-3", work.format("Lesser ", ", version 3"): "lgpl-3",
+        deal.format("in"): "mit", deal.format("with"): "ncsa",
+    }
+    rows = license_report(documents(spark, list(expected))).orderBy("doc_id").collect()
+    assert dict(zip(expected, (r["labels"] for r in rows), strict=True)) == expected
+
+
 def plain_spans(text):
     email = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
     ip = re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
