@@ -19,7 +19,7 @@ from countrylake.llm.language import identify_language, train_language_model
 from countrylake.llm.licences import license_report
 from countrylake.llm.mixing import mix_sources
 from countrylake.llm.packing import _encoders, best_fit, default_vocabulary, pack_documents
-from countrylake.llm.personal import certain_spans, find_personal_data, train_personal_data_model
+from countrylake.llm.personal import _proposed, certain_spans, find_personal_data, train_personal_data_model
 from countrylake.llm.quality import score_quality, train_quality_model
 from countrylake.llm.vectors import near_duplicate_vectors
 
@@ -146,6 +146,13 @@ def test_certain_spans_match_plain_patterns(spark):
     assert [len(r["certain"]) for r in rows] == [0, 0, 1]
 
 
+@pytest.mark.parametrize("before", ["", "a\n", "a\t", "(", 'key = "'])
+@pytest.mark.parametrize("length", [16, 200, 201, 5000])
+def test_secrets_of_any_length_are_proposed_whole(before, length):
+    secret = ("Ab3/x+9-" * length)[:length]  # a made-up key
+    assert _proposed(f"{before}{secret} b") == [(len(before), 4, len(before) + length)]
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(1)
     texts = [None, ""] + ["w " * draw.randint(1, 400) for _ in range(600)]
