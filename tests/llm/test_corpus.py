@@ -153,6 +153,25 @@ def test_secrets_of_any_length_are_proposed_whole(before, length):
     assert _proposed(f"{before}{secret} b") == [(len(before), 4, len(before) + length)]
 
 
+def test_loose_spellings_are_learnt_from_certain_ones():
+    draw = random.Random(5)
+    texts = []  # made-up contacts, numbers and keys
+    for i in range(200):
+        number = f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+        key = "".join(draw.choice("0123456789abcdef") for _ in range(40))
+        texts += [f"reach us at +1 {number} today", f"write to name.{i}@mail{i % 9}.example.com now", f'then token = "{key}" follows']
+        texts += [f"the sum {draw.randint(10**15, 10**16 - 1)} is large", "pay 4111 1111 1111 1111 now"]
+    texts += ["write to jane (at) host.org now"] * 50
+    model = train_personal_data_model(texts)
+    found = {
+        "reach us at (243) 555-5526 today": "(243) 555-5526", "reach us at 243-555-5526 today": "243-555-5526",
+        "write to jane (at) host.org now": "jane (at) host.org", "doors open (at) eight. The show": None,
+        "order 1234 5678 9012 3456 came": None, "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b": "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b",
+    }
+    for text, span in found.items():
+        assert [text[a:b] for a, _, b in model.spans(text)[1]] == ([span] if span else []), text
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(1)
     texts = [None, ""] + ["w " * draw.randint(1, 400) for _ in range(600)]
