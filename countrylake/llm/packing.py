@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from countrylake.session import ensure_checkpoint_dir
 
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+_END_OF_TEXT = "<|endoftext|>"  # one token, numbered after the ranks, wherever a text holds it
 _GROUP_DOCUMENTS = 6_000  # documents, on average, whose pieces one task packs together
 
 
@@ -26,7 +27,7 @@ def _encoders(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tuple(
-        tiktoken.Encoding(name, pat_str=_WORDS + end, mergeable_ranks=ranks, special_tokens={})
+        tiktoken.Encoding(name, pat_str=_WORDS + end, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
         for name, end in (("full", r"|\s+(?!\S)|\s+"), ("single", r"|\s+"))
     )
 
@@ -42,7 +43,7 @@ def _tokenized_pieces(path: str, window: int, end_id: int):
                 rows = []
                 for doc_id, text in batch.iloc[first : first + 500].itertuples(index=False):
                     text = text or ""
-                    ids = (full if _RUN.search(text) else single).encode_ordinary(text)
+                    ids = (full if _RUN.search(text) else single).encode(text, allowed_special="all")
                     ids.append(end_id)
                     data, size = np.array(ids, "<u4").tobytes(), len(ids)
                     rows += [(doc_id, a, min(window, size - a), size, data[4 * a : 4 * (a + window)]) for a in range(0, size, window)]

@@ -234,8 +234,7 @@ def test_packing_keeps_every_token(spark, texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
-    plain.encode_special_tokens = True
-    odd = [*texts[:20], "a  b \n\n c\u0085d  e", "<|endoftext|> it's  ", "\x1c\x1d x"]
+    odd = [*texts[:20], "a  b \n\n c\u0085d  e", "<|endoftext|> it's  ", "\x1c\x1d x", "a <|endoftext|>b  <|endoftext|><|endoftext|>\n\nc <|endoftext"]
     pieces = pack_documents(documents(spark, odd), default_vocabulary(), window=256).orderBy("doc_id", "start").collect()
     for i, text in enumerate(odd):
         ids = np.frombuffer(b"".join(p["ids"] for p in pieces if p["doc_id"] == i), "<u4").tolist()
