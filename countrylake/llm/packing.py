@@ -11,6 +11,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +39,21 @@ _RUN = re.compile(r"\s\s|[\x1c-\x1f\x85]")
 def _tokenized_pieces(path: str, window: int, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         full, single = _encoders(path)
+        task, seen = TaskContext.get().partitionId() << 32, {}
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = []
                 for doc_id, text in batch.iloc[first : first + 500].itertuples(index=False):
                     text = text or ""
+                    # Equal rows are numbered, so that they can be dealt out; which of them has which number is all one.
+                    row = hash((None if pd.isna(doc_id) else doc_id, text))
+                    copy = seen[row] = seen.get(row, -1) + 1
+                    salt = task + copy if copy else 0
                     ids = (full if _RUN.search(text) else single).encode(text, allowed_special="all")
                     ids.append(end_id)
                     data, size = np.array(ids, "<u4").tobytes(), len(ids)
-                    rows += [(doc_id, a, min(window, size - a), size, data[4 * a : 4 * (a + window)]) for a in range(0, size, window)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                    rows += [(doc_id, a, min(window, size - a), size, data[4 * a : 4 * (a + window)], salt) for a in range(0, size, window)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids", "salt"])
 
     return run
 
@@ -118,11 +124,12 @@ def pack_documents(
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     parts = max(1, round(texts.count() / _GROUP_DOCUMENTS))
     pieces = texts.mapInPandas(
-        _tokenized_pieces(vocabulary, window, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary"
+        _tokenized_pieces(vocabulary, window, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary, salt long"
     )
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts))
+    part = F.pmod(F.xxhash64("doc_id", "start", "ids", "salt"), F.lit(parts))
     return (
         pieces.withColumn("part", part)
+        .drop("salt")
         .groupBy("part")
         .applyInPandas(
             _pack(window),

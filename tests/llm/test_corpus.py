@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from countrylake.llm import vectors
+from countrylake.llm import packing, vectors
 from countrylake.llm.boilerplate import remove_shared_lines
 from countrylake.llm.exact import exact_duplicates
 from countrylake.llm.graph import connected_components
@@ -246,6 +246,14 @@ def test_packing_keeps_every_token(spark, texts):
     assert max(ends.values()) <= 256 and _encoders(default_vocabulary())
 
 
+@pytest.mark.parametrize("text", ["'same text'", "concat('text ', id)"])
+def test_packing_deals_out_rows_without_an_id(spark, monkeypatch, text):
+    monkeypatch.setattr(packing, "_GROUP_DOCUMENTS", 50)
+    frame = spark.range(2000).selectExpr("CAST(NULL AS LONG) AS doc_id", f"{text} AS text")
+    groups = Counter(r["sequence_id"] >> 32 for r in pack_documents(frame, default_vocabulary()).collect())
+    assert sum(groups.values()) == 2000 and len(groups) > 30 and max(groups.values()) < 150
+
+
 def test_models_learn_and_handle_odd_texts(spark):
     model = train_language_model(["the house and the dog"] * 20 + ["das haus und der hund"] * 20, ["en"] * 20 + ["de"] * 20)
     rows = identify_language(documents(spark, [None, "12 3", "", "the dog", "der hund"]), model).orderBy("doc_id").collect()
