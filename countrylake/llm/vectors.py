@@ -77,27 +77,36 @@ def fit_index(sample: np.ndarray, cosine: float, lists: int = 32, parts: int = 8
     return VectorIndex(centres, books, float(np.sqrt(2 - 2 * cosine)), apart)
 
 
-def _placed(index: VectorIndex):
+def _one_list(length: int, cosine: float) -> VectorIndex:
+    """An index that holds all vectors in one list and leaves every decision to the exact cosines."""
+    return VectorIndex(np.zeros((1, length)), [np.zeros((1, length))], float(np.sqrt(2 - 2 * cosine)), np.zeros((1, 1)))
+
+
+def _placed(indexes: dict[int, VectorIndex], cosine: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.stack(batch["vector"].to_numpy()).astype(float)
-            own, probes = index.probes(x / np.linalg.norm(x, axis=1, keepdims=True))
-            row, place = np.nonzero(probes)
-            yield batch.iloc[row].assign(place=place, home=own[row])
+            for length, rows in batch.groupby("length"):
+                index = indexes.get(length) or _one_list(length, cosine)
+                x = np.stack(rows["vector"].to_numpy()).astype(float)
+                own, probes = index.probes(x / np.linalg.norm(x, axis=1, keepdims=True))
+                row, place = np.nonzero(probes)
+                yield rows.iloc[row].assign(place=place, home=own[row])
 
     return run
 
 
-def _searched(index: VectorIndex, cosine: float):
+def _searched(indexes: dict[int, VectorIndex], cosine: float):
     """Links between the searching and the stored vectors of one block pair, as a forest with link counts."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        length, place = int(key[1]), int(key[2])
+        index = indexes.get(length) or _one_list(length, cosine)
         rows = rows.sort_values(["stored", "node"], ignore_index=True)
         x = np.stack(rows["vector"].to_numpy()).astype(float)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         node, copies, home = (rows[c].to_numpy() for c in ("node", "copies", "home"))
         asking = int((~rows["stored"]).sum())
-        place, kept = int(key[1]), x[asking:]
+        kept = x[asking:]
         links, label = np.zeros(len(x), np.int64), np.arange(len(x))
         if 0 < asking < len(x):
             centre = index.centres[place]
@@ -135,15 +144,15 @@ def near_duplicate_vectors(
     label_column: str = "label",
     most_training_vectors: int = 20_000,
 ) -> DataFrame:
-    """Vectors of one label whose cosine similarity is at least `cosine`, and the classes that these links form.
+    """Vectors of one label and length whose cosine similarity is at least `cosine`, and the classes these links form.
 
-    Equal vectors are one entry from here on. The index is trained on at most `most_training_vectors` entries and holds
-    all, in more lists as their number grows; table lookups on residual codes discard what cannot be near, given each
+    Equal vectors are one entry from here on. Each length has an index of its own, trained on at most
+    `most_training_vectors` entries, that holds all, in more lists as their number grows; few entries need only one list; table lookups on residual codes discard what cannot be near, given each
     code's own loss, and exact cosines in double precision decide the rest. A long list is dealt out as pairs of blocks,
     so no task holds more than some thousand vectors.
 
-    Returns one row per input row: vec_id, n_links, component_id, kept. Vectors that are null, zero, of another length
-    than most, or hold null or non-finite values, and rows without a label, link with nothing.
+    Returns one row per input row: vec_id, n_links, component_id, kept. Vectors that are null, zero, or hold null or
+    non-finite values, and rows without a label, link with nothing.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(
@@ -155,23 +164,28 @@ def near_duplicate_vectors(
     valid = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0").where(
         F.coalesce(finite, F.lit(False)) & F.exists("vector", lambda v: v != 0)
     )
-    entries = valid.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    common = entries.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
+    entries = (
+        valid.groupBy("label", "vector")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .withColumn("length", F.size("vector"))
+        .checkpoint()
+    )
+    if entries.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    entries = entries.where(F.size("vector") == common["size"])
-    sample = hashed_sample(entries.select("vector"), "vector", most_training_vectors)
-    lists = min(max(_FEWEST_LISTS, common["count"] // _PER_LIST), _MOST_LISTS)
-    index = fit_index(np.array([r["vector"] for r in sample]), cosine, lists)
+    indexes = {}
+    for length, count in entries.groupBy("length").agg(F.count("*").alias("entries")).where(F.col("entries") > _BLOCK).collect():
+        sample = hashed_sample(entries.where(F.col("length") == length).select("vector"), "vector", most_training_vectors)
+        lists = min(max(_FEWEST_LISTS, count // _PER_LIST), _MOST_LISTS)
+        indexes[length] = fit_index(np.array([r["vector"] for r in sample]), cosine, lists)
     kind = entries.schema["label"].dataType.simpleString()
     placed = entries.mapInPandas(
-        _placed(index), f"label {kind}, vector array<double>, node long, copies long, place int, home int"
+        _placed(indexes, cosine), f"label {kind}, vector array<double>, node long, copies long, length int, place int, home int"
     )
     native = F.col("home") == F.col("place")
-    sizes = placed.groupBy("label", "place").agg(
+    sizes = placed.groupBy("label", "length", "place").agg(
         F.ceil(F.count_if(native) / _BLOCK).cast("int").alias("blocks"), F.ceil(F.count("*") / _BLOCK).cast("int").alias("turns")
     )
-    dealt = placed.join(sizes, ["label", "place"]).where("blocks > 0")
+    dealt = placed.join(sizes, ["label", "length", "place"]).where("blocks > 0")
     block, turn = (F.pmod(F.xxhash64("node", F.lit(i)), F.col(c)).cast("int") for i, c in enumerate(("blocks", "turns")))
     asking = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), turn.alias("turn"), F.lit(False).alias("stored"))
@@ -180,9 +194,9 @@ def near_duplicate_vectors(
         F.sequence(F.lit(0), F.col("turns") - 1), lambda t: F.struct(block.alias("block"), t.alias("turn"), F.lit(True).alias("stored"))
     )
     found = (
-        dealt.select("label", "place", "vector", "node", "copies", "home", F.inline(F.when(native, F.concat(asking, stored)).otherwise(asking)))
-        .groupBy("label", "place", "block", "turn")
-        .applyInPandas(_searched(index, cosine), "node long, other long, links long")
+        dealt.select("label", "length", "place", "vector", "node", "copies", "home", F.inline(F.when(native, F.concat(asking, stored)).otherwise(asking)))
+        .groupBy("label", "length", "place", "block", "turn")
+        .applyInPandas(_searched(indexes, cosine), "node long, other long, links long")
         .checkpoint()
     )
     copies = valid.join(entries.select("label", "vector", "node", "copies"), ["label", "vector"]).select("vec_id", "node", "copies").checkpoint()

@@ -218,6 +218,18 @@ def test_vectors_match_all_pairs(spark, monkeypatch, block):
     assert all(found[i[0]]["component_id"] == i[0] for i in odd)
 
 
+@pytest.mark.parametrize("block", [4096, 7])
+def test_vectors_of_every_length_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "_BLOCK", block)
+    draw = np.random.default_rng(8)
+    rows = [(100 * n + i, v.tolist(), 1) for n in (3, 8, 16) for i, v in enumerate(np.tile(draw.normal(size=(n, n)), (2, 1)))]
+    rows += [(i + 50, [2 * x for x in v], label) for i, v, label in rows]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for r in near_duplicate_vectors(frame).collect():
+        n, i = divmod(r["vec_id"], 100)
+        assert (r["n_links"], r["component_id"]) == (3, 100 * n + i % 50 % n)
+
+
 def test_best_fit_matches_a_plain_search():
     lengths = np.sort(np.random.default_rng(6).integers(1, 65, 300))[::-1]
     sequence, offset = best_fit(lengths, 64)
