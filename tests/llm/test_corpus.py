@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_similar
 from countrylake.llm import packing, vectors
 from countrylake.llm.boilerplate import remove_shared_lines
 from countrylake.llm.exact import exact_duplicates
@@ -78,6 +79,14 @@ def test_jaccard_components_match_all_pairs(spark, texts, words, percent):
     assert [r["component_id"] for r in rows] == smallest_reachable(len(sets), links)
 
 
+def test_one_of_similar_stays_without_unique_ids(spark, scratch_dir):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(200)) for c in "abc")
+    rows = [(7, one), (7, one), (3, one + " end"), (None, one), (None, other), (None, other), (5, third), (5, third), (5, "else"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch_dir}/documents")
+    left = keep_one_of_similar(spark, spark.read.parquet(f"{scratch_dir}/documents"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(3, one + " end"), (None, other), (5, third), (5, "else"), (None, None)])
+
+
 def test_exact_duplicates(spark, texts):
     groups = Counter(t or "" for t in texts)
     last = {t or "": i for i, t in enumerate(texts)}
