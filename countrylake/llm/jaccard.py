@@ -146,9 +146,9 @@ def jaccard_components(
     members = entries.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket")).checkpoint()
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.sum(F.xxhash64("node") % 2**40).alias("who"))
+        .agg(F.count("*").alias("size"), F.sum(F.xxhash64("node") % 2**40).alias("who"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("also"))
         .where("size > 1")
-        .groupBy("size", "who")  # buckets with the same documents count once
+        .groupBy("size", "who", "also")  # buckets with the same documents count once
         .agg(F.min("bucket").alias("bucket"))
     )
     chosen = members.join(buckets.select("bucket", "size"), "bucket").checkpoint()

@@ -79,6 +79,13 @@ def test_jaccard_components_match_all_pairs(spark, texts, words, percent):
     assert [r["component_id"] for r in rows] == smallest_reachable(len(sets), links)
 
 
+def test_jaccard_pairs_whose_ids_have_equal_hash_sums(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(200)) for c in "ab")
+    rows = [(1550, one), (2666, one + " end"), (3068, other), (3673, other + " end")]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1550: 1550, 2666: 1550, 3068: 3068, 3673: 3068}
+
+
 def test_one_of_similar_stays_without_unique_ids(spark, scratch_dir):
     one, other, third = (" ".join(f"{c}{i}" for i in range(200)) for c in "abc")
     rows = [(7, one), (7, one), (3, one + " end"), (None, one), (None, other), (None, other), (5, third), (5, third), (5, "else"), (None, None)]
