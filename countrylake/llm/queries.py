@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countrylake.llm.boilerplate import remove_shared_lines
+from countrylake.llm.bpe import Vocabulary, encode_documents, multilingual_vocabulary
+from countrylake.llm.collocations import collocations
 from countrylake.llm.exact import exact_duplicates
+from countrylake.llm.importance import resample
 from countrylake.llm.jaccard import jaccard_components
 from countrylake.llm.language import fit_language_model, fold, identify_language
 from countrylake.llm.licences import license_report
@@ -86,3 +89,25 @@ def _listed(spans: str) -> Column:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of embeddings of one label whose cosine similarity is at least 0.98."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of 5 % of the documents whose word n-grams are distributed as in the benchmark texts."""
+    drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the bytes that they decode to."""
+    encoded = encode_documents(read_table(spark, folder, "documents"), Vocabulary.read(multilingual_vocabulary()))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two or three words in each language."""
+    return collocations(read_table(spark, folder, "documents"))
