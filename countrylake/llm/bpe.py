@@ -5,13 +5,12 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -19,7 +18,8 @@ from countrylake.session import ship_to_executors
 
 # Splits a text into pre-tokens, each of which is encoded alone; every character belongs to one.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_MOST_KNOWN = 500_000  # pre-tokens whose ids a task remembers
+_MOST_KNOWN = 400_000  # pre-tokens whose ids a task remembers
+_ROWS = 200  # texts whose ids are sent on together
 _LONGEST_KNOWN = 64  # characters of a pre-token that is worth remembering
 
 
@@ -55,7 +55,7 @@ class Vocabulary:
         for group, place in zip(single, free, strict=True):
             self._places[place], self._seeds[group] = groups[group][0], -place - 1
         self._ranks = [tokens[token] for token in self._places]
-        self._pairs = {(*token,): rank for token, rank in tokens.items() if len(token) == 2}
+        self._joined = tokens  # what two neighbours may be joined to
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -76,10 +76,10 @@ class Vocabulary:
 
         Tokens are linked by where their neighbours start. The heap may hold pairs that a merge has broken up since.
         """
-        size, rank = len(piece), self.rank
+        size, rank = len(piece), self._joined.get
         after, before = list(range(1, size + 2)), list(range(-1, size))
-        pairs = map(self._pairs.get, zip(piece, piece[1:], strict=False))
-        heap = [(known, start, start + 2) for start, known in enumerate(pairs) if known is not None]
+        ranks = [rank(piece[start : start + 2]) for start in range(size - 1)]
+        heap = [(known, start, start + 2) for start, known in enumerate(ranks) if known is not None]
         heapq.heapify(heap)
         while heap:
             _, start, end = heapq.heappop(heap)
@@ -93,7 +93,7 @@ class Vocabulary:
                 heapq.heappush(heap, (known, before[start], end))
         ids, start = [], 0
         while start < size:
-            ids.append(self.rank(piece[start : after[start]]))
+            ids.append(rank(piece[start : after[start]]))
             start = after[start]
         return ids
 
@@ -105,48 +105,43 @@ class Vocabulary:
 
 
 class _Known(dict):
-    """Ids of the pre-tokens met so far, within a fixed number."""
+    """Ids of the first pre-tokens that a task meets, up to a fixed number; the frequent ones come early."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self._vocabulary.encode(piece)
-        if len(piece) <= _LONGEST_KNOWN:
-            if len(self) >= _MOST_KNOWN:
-                self.clear()
+        if len(piece) <= _LONGEST_KNOWN and len(self) < _MOST_KNOWN:
             self[piece] = ids
         return ids
 
 
-def encode_texts(text: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of each whole text as an array; null counts as empty. Special tokens' names are ordinary text."""
+def decode_ids(ids: Iterable[int], vocabulary: Vocabulary) -> bytes:
+    """The bytes that token ids stand for; an unknown id is an error."""
+    return b"".join(map(vocabulary.tokens.__getitem__, ids))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _Known(vocabulary)
-        for batch in batches:
-            found = (chain.from_iterable(map(known.__getitem__, PATTERN.findall(t or ""))) for t in batch)
-            yield pd.Series([np.fromiter(ids, np.int32) for ids in found], dtype=object)
-
-    return F.pandas_udf(encode, "array<int>")(text.cast("string"))
 
+def encode_documents(documents: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per row of `documents`, repeated and nameless ones too: doc_id, ids, and `decoded`, the ids' bytes.
 
-def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that each array of token ids stands for; null counts as empty, and an unknown id is an error."""
+    Whole texts are encoded; null counts as empty and has no ids. Special tokens' names are ordinary text.
+    """
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = vocabulary.tokens.__getitem__
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Known(vocabulary)
         for batch in batches:
-            yield pd.Series([b"" if x is None else b"".join(map(token, x.tolist())) for x in batch], dtype=object)
-
-    return F.pandas_udf(decode, "binary")(ids)
+            for first in range(0, len(batch), _ROWS):
+                rows = batch.slice(first, _ROWS)
+                pieces = (PATTERN.findall(text or "") for text in rows.column(1).to_pylist())
+                ids = [list(chain.from_iterable(map(known.__getitem__, p))) for p in pieces]
+                decoded = [decode_ids(x, vocabulary) for x in ids]
+                columns = [rows.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
-
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of `documents`, repeated and nameless ones too: doc_id, ids, and `decoded`, the ids' bytes."""
     ship_to_executors(documents.sparkSession)
-    ids = documents.select(F.col(id_column).alias("doc_id"), encode_texts(F.col(text_column), vocabulary).alias("ids"))
-    return ids.withColumn("decoded", decode_ids(F.col("ids"), vocabulary))
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")
 
 
 def multilingual_vocabulary() -> str:

@@ -44,8 +44,11 @@ def _active_runs(words: Words, since: np.ndarray, step: int, shards: int, longes
         parts[at] = np.maximum(active[at], since[(slots & np.uint64(len(since) - 1)).astype(np.int64)])
 
 
-def _count_step(since: np.ndarray, step: int, shards: int, longest: int):
+def _count_step(marks: np.ndarray, step: int, shards: int, longest: int):
+    packed = zlib.compress(marks.tobytes(), 1)  # few slots are marked, but for very large corpora
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(packed), np.uint8)
         for batch in batches:
             for lang, rows in batch.to_pandas().groupby("lang"):
                 for _, texts in slices(rows["text"].tolist(), _SLICE):
@@ -98,7 +101,7 @@ def count_phrases(
     while step < shards or (since[since < _NEVER] > step - shards).any():
         rows = stored.where(F.col("shard") == step % shards).select("lang", "text")
         counts = rows.mapInArrow(_count_step(since, step, shards, longest), _COUNTS)
-        counts.write.partitionBy("words").parquet(f"{folder}/counts/step={step}")
+        counts.write.parquet(f"{folder}/counts/step={step}")
         step += 1
         counted = spark.read.schema(f"{_COUNTS}, step int").parquet(f"{folder}/counts")
         if step <= (longest - 1) * shards:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrylake.llm.hashing import slices
-from countrylake.llm.ngrams import BLOCK, Words, hash_spans, intern, runs, split_words
+from countrylake.llm.ngrams import BLOCK, Words, crc_spans, hash_spans, intern, runs, split_words
 from countrylake.operators.records import surrogate_key
 from countrylake.session import ensure_checkpoint_dir, ship_to_executors
 
@@ -22,15 +21,12 @@ _GAPS = np.array([b for b in range(128) if not chr(b).isalnum() or chr(b).isuppe
 
 def _features(words: Words, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each block of words, the distinct runs' buckets and counts, and every run's first word and slot among them."""
-    view = memoryview(words.data)
     for first in range(0, len(words.starts), BLOCK):
         found = list(runs(words, first, min(first + BLOCK, len(words.starts)), LONGEST))
         owners = np.concatenate([at for _, at in found])
         starts, ends = words.starts[owners], np.concatenate([words.ends[at + length - 1] for length, at in found])
         slots, spans = intern(words.data, starts, ends, hash_spans(words.data, starts, ends))
-        ranges = zip(starts[spans].tolist(), ends[spans].tolist(), strict=True)
-        bucket = np.array([zlib.crc32(view[a:b]) for a, b in ranges], np.int64) % buckets
-        yield bucket, np.bincount(slots), owners, slots
+        yield crc_spans(words.data, starts[spans], ends[spans]).astype(np.int64) % buckets, np.bincount(slots), owners, slots
 
 
 def bucket_counts(texts: DataFrame, text_column: str = "text", buckets: int = BUCKETS) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ _P1, _P2, _P3, _P4, _P5 = (
     np.uint64(p)
     for p in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)
 )  # the primes of the 64-bit xxHash
+_CRC = np.array([zlib.crc32(bytes([b ^ 255])) ^ 0xFF000000 for b in range(256)], np.uint32)  # a byte's own contribution
 BLOCK = 1 << 16  # words whose runs are numbered together
 
 
@@ -70,6 +72,10 @@ def _rotated(x: np.ndarray, by: int) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """The 64-bit xxHash of each span of bytes; `data` goes on for at least seven bytes after the last span."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    first = int(starts.min())
+    data, starts, ends = data[first : int(ends.max()) + 8], starts - first, ends - first
     sizes = ends - starts
     lanes = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
     h = np.uint64(seed) + _P5 + sizes.astype(np.uint64)
@@ -91,6 +97,25 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
     return h
 
 
+def crc_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The CRC-32 of each span of bytes."""
+    order = np.argsort(starts - ends, kind="stable")  # longest first, so that those which go on come first
+    places, sizes = starts[order], (ends - starts)[order]
+    crc = np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    more = np.searchsorted(-sizes, -np.arange(1, 65), side="right")
+    for byte, count in enumerate(more.tolist()):
+        if not count:
+            break
+        part = crc[:count]
+        crc[:count] = _CRC[(part ^ data[places[:count] + byte]) & 255] ^ (part >> 8)
+    found = np.empty_like(crc)
+    found[order] = ~crc
+    view = memoryview(data)
+    for i in order[: np.searchsorted(-sizes, -64)].tolist():
+        found[i] = zlib.crc32(view[starts[i] : ends[i]])
+    return found
+
+
 def _equal(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether the spans that start at `a` and `b` hold the same bytes."""
     same = np.ones(len(a), bool)

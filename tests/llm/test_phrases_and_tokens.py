@@ -44,6 +44,7 @@ def test_spans_are_numbered_by_their_bytes():
     spans = [bytes(words.data[a:b]) for a, b in zip(starts, ends, strict=True)]
     keys = ngrams.hash_spans(words.data, starts, ends, 9)
     assert keys.tolist() == [xxhash.xxh64_intdigest(s, 9) for s in spans]
+    assert ngrams.crc_spans(words.data, starts, ends).tolist() == [zlib.crc32(s) for s in spans]
     for hashes in (keys, keys % np.uint64(3)):  # the second sends most spans to the same places
         numbers, first = ngrams.intern(words.data, starts, ends, hashes)
         assert [spans[first[n]] for n in numbers] == spans and len(first) == len(set(spans))
