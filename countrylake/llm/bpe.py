@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -18,6 +19,7 @@ from countrylake.session import ship_to_executors
 
 # Splits a text into pre-tokens, each of which is encoded alone; every character belongs to one.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)  # the same, faster
 _MOST_KNOWN = 400_000  # pre-tokens whose ids a task remembers
 _ROWS = 200  # texts whose ids are sent on together
 _LONGEST_KNOWN = 64  # characters of a pre-token that is worth remembering
@@ -104,6 +106,11 @@ class Vocabulary:
         return tuple(self.merge(data)) if whole is None else (whole,)
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The parts of a text that are encoded alone."""
+    return (_ASCII if text.isascii() else PATTERN).findall(text)
+
+
 class _Known(dict):
     """Ids of the first pre-tokens that a task meets, up to a fixed number; the frequent ones come early."""
 
@@ -133,7 +140,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, id_column: st
         for batch in batches:
             for first in range(0, len(batch), _ROWS):
                 rows = batch.slice(first, _ROWS)
-                pieces = (PATTERN.findall(text or "") for text in rows.column(1).to_pylist())
+                pieces = (pre_tokens(text or "") for text in rows.column(1).to_pylist())
                 ids = [list(chain.from_iterable(map(known.__getitem__, p))) for p in pieces]
                 decoded = [decode_ids(x, vocabulary) for x in ids]
                 columns = [rows.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())]

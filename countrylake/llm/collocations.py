@@ -16,97 +16,126 @@ from countrylake.llm.ngrams import Words, hash_spans, intern, runs, split_words
 from countrylake.operators.joins import bounded_broadcast
 from countrylake.session import ensure_checkpoint_dir, ship_to_executors
 
-SLOTS = 1 << 24  # marks of phrases that reached the threshold; more phrases than that cost time, not accuracy
+SLOTS = 1 << 24  # counters of phrases by hash; more phrases than that cost time, not accuracy
+_PART = 1 << 14  # counters that are added up together
 _NEVER = 255
 _GAPS, _STOPS = np.frombuffer(b" \t", np.uint8), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 _SLICE = 1 << 22  # bytes of text whose phrases are counted together
-_COUNTS = "lang string, phrase string, words int, slot int, n long"
 # floor(1,000,000 a^2 / (l r)) in exact decimals, as the products may need more than 64 bits
 _SCORE = "CAST(1000000 * CAST(a AS DECIMAL(15,0)) * CAST(a AS DECIMAL(15,0)) AS DECIMAL(38,0)) div (CAST(l AS DECIMAL(18,0)) * CAST(r AS DECIMAL(18,0)))"
-_NAMES, _TYPES = ["lang", "phrase", "words", "slot", "n"], [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64()]
 
 
-def _active_runs(words: Words, since: np.ndarray, step: int, shards: int, longest: int, seed: int) -> Iterator[tuple]:
-    """For each length: the runs to count in this step, and their slots.
+def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    for batch in batches:
+        for lang, rows in batch.to_pandas().groupby("lang"):
+            for _, texts in slices(rows["text"].tolist(), _SLICE):
+                yield lang, split_words(texts, _GAPS, _STOPS)
 
-    A run becomes active with the step that follows its last part's reaching the threshold, and is counted for one full
-    cycle of shards from then on. Words are active from the start.
-    """
-    parts = np.zeros(len(words.starts), np.uint8)  # when the run that starts at a word became active
-    for length, at in runs(words, 0, len(words.starts), longest):
-        active = np.full(len(words.starts), _NEVER, np.uint8)
-        active[at] = parts[at] if length == 1 else np.maximum(parts[at], parts[at + 1])
-        at = at[active[at] <= step]
-        slots = hash_spans(words.data, words.starts[at], words.ends[at + length - 1], seed)
-        counted = active[at].astype(int) > step - shards
-        yield length, at[counted], slots[counted]
-        parts = np.full(len(words.starts), _NEVER, np.uint8)
-        parts[at] = np.maximum(active[at], since[(slots & np.uint64(len(since) - 1)).astype(np.int64)])
+
+def _slots(words: Words, at: np.ndarray, length: int, lang: str, slots: int) -> np.ndarray:
+    keys = hash_spans(words.data, words.starts[at], words.ends[at + length - 1], zlib.crc32(lang.encode()))
+    return (keys & np.uint64(slots - 1)).astype(np.int64)
 
 
-def _count_step(marks: np.ndarray, step: int, shards: int, longest: int):
-    packed = zlib.compress(marks.tobytes(), 1)  # few slots are marked, but for very large corpora
+def _scan(marks: np.ndarray, step: int, shards: int, longest: int):
+    """Counts, by slot, the phrases that are active in this step.
+
+    `marks` holds the step from which a slot's phrases count as frequent. A phrase becomes active when all its parts are,
+    and is counted for one full cycle of shards from then on; single words are active from the start.
+    """
+    packed = zlib.compress(marks.tobytes(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = np.frombuffer(zlib.decompress(packed), np.uint8)
-        for batch in batches:
-            for lang, rows in batch.to_pandas().groupby("lang"):
-                for _, texts in slices(rows["text"].tolist(), _SLICE):
-                    words = split_words(texts, _GAPS, _STOPS)
-                    view = memoryview(words.data)
-                    for length, at, keys in _active_runs(words, since, step, shards, longest, zlib.crc32(lang.encode())):
-                        starts, ends = words.starts[at], words.ends[at + length - 1]
-                        numbers, spans = intern(words.data, starts, ends, keys)
-                        ranges = zip(starts[spans].tolist(), ends[spans].tolist(), strict=True)
-                        phrases = [str(view[a:b], "utf-8") for a, b in ranges]
-                        slots = (keys[spans] & np.uint64(len(since) - 1)).astype(np.int32)
-                        counts = np.bincount(numbers, minlength=len(spans))
-                        columns = [[lang] * len(spans), phrases, np.full(len(spans), length, np.int32), slots, counts]
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES, strict=True)], _NAMES)
+        total = np.zeros(len(since), np.uint16)
+        for lang, words in _words_by_language(batches):
+            frequent = np.zeros(len(words.starts), np.uint8)  # from when on the run that starts at a word is
+            for length, at in runs(words, 0, len(words.starts), longest):
+                active = frequent[at] if length == 1 else np.maximum(frequent[at], frequent[at + 1])
+                at, active = at[active <= step], active[active <= step]
+                slots = _slots(words, at, length, lang, len(since))
+                found, counts = np.unique(slots[active.astype(int) > step - shards], return_counts=True)
+                total[found] = np.minimum(total[found] + counts, 65535)
+                frequent = np.full(len(words.starts), _NEVER, np.uint8)
+                frequent[at] = np.maximum(active, since[slots])
+        for part, counts in enumerate(total.reshape(-1, min(_PART, len(total)))):
+            places = np.flatnonzero(counts)
+            if len(places):
+                yield _counters(part, places.astype("<u2"), counts[places])
 
     return run
 
 
-def _reached(counts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """Which slots hold `least` occurrences by now; the bits come to the driver, as many as there are slots."""
-    full = counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.col("slot").cast("long") + 1  # bitmaps count from one
-    bits = full.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros(slots + 32768, bool)
-    for row in bits.collect():
-        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        first = (row["part"] - 1) * 32768
-        found[first : first + len(part)] = part
-    return found[:slots]
+def _counters(part: int, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [places.tobytes()], "counts": [counts.tobytes()]})
 
 
-def count_phrases(
-    texts: DataFrame, longest: int = 3, least: int = 10, shards: int = 4, slots: int = SLOTS
-) -> DataFrame:
-    """Occurrences of all words, and of each longer phrase of which every part occurs `least` times: lang, phrase, words, n.
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        part = total.setdefault(row["part"], np.zeros(_PART, np.uint16))
+        places, counts = (np.frombuffer(row[c], "<u2") for c in ("places", "counts"))
+        part[places] = np.minimum(part[places].astype(int) + counts, 65535)
+    for part, counts in total.items():
+        places = np.flatnonzero(counts)
+        yield _counters(part, places.astype("<u2"), counts[places])
+
+
+def _frequent_phrases(counters: np.ndarray, least: int, longest: int):
+    """Phrases whose slots hold `least` occurrences, with their own counts; and the number of all words, as words = 0."""
+    packed = zlib.compress(np.packbits(counters >= least).tobytes(), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8)).astype(bool)
+        for lang, words in _words_by_language(batches):
+            view, part = memoryview(words.data), np.ones(len(words.starts), bool)
+            columns = [[""], np.array([0]), np.array([len(words.starts)])]
+            for length, at in runs(words, 0, len(words.starts), longest):
+                at = at[part[at] & part[at + min(length - 1, 1)]]
+                keys = hash_spans(words.data, words.starts[at], words.ends[at + length - 1], zlib.crc32(lang.encode()))
+                some = full[(keys & np.uint64(len(full) - 1)).astype(np.int64)]
+                at, keys = at[some], keys[some]
+                part = np.zeros(len(words.starts), bool)
+                part[at] = True
+                starts, ends = words.starts[at], words.ends[at + length - 1]
+                numbers, spans = intern(words.data, starts, ends, keys)
+                ranges = zip(starts[spans].tolist(), ends[spans].tolist(), strict=True)
+                columns[0] += [str(view[a:b], "utf-8") for a, b in ranges]
+                columns[1] = np.append(columns[1], np.full(len(spans), length))
+                columns[2] = np.append(columns[2], np.bincount(numbers, minlength=len(spans)))
+            arrays = [pa.array([lang] * len(columns[0])), pa.array(columns[0]), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "words", "n"])
+
+    return run
+
+
+def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10, shards: int = 4, slots: int = SLOTS) -> DataFrame:
+    """Phrases of up to `longest` words that occur `least` times or more, and each language's words: lang, phrase, words, n.
 
     `texts` has lang and text without nulls. It is dealt out in shards, which are scanned in turn, over and over. Phrases
-    of different lengths are counted in the same scan: one joins in as soon as both phrases that it extends have reached
-    the threshold, and stays for one full cycle, so that each shard counts once. Which phrases have is marked in a
-    table of fixed size by hash; two phrases that share a mark can only make others join early. Phrases that occur less
-    than `least` times may be among the result.
+    of different lengths are counted in the same scan: one joins in as soon as the phrases that it extends have reached
+    the threshold, and stays for one full cycle, so that each shard counts once. These counts are kept by hash in a fixed
+    number of slots (a power of two from 16,384 on), which can only make too many phrases look frequent; a last scan
+    counts those that do by their words. The number of all words of a language stands in a row with words = 0.
     """
     spark = texts.sparkSession
     ship_to_executors(spark)
     folder = f"{ensure_checkpoint_dir(spark)}/phrases-{uuid.uuid4().hex}"
     dealt = texts.select("lang", "text", (F.monotonically_increasing_id() % shards).alias("shard"))
-    dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
-    stored = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    since, step = np.full(slots, _NEVER, np.uint8), 0
-    while step < shards or (since[since < _NEVER] > step - shards).any():
+    dealt.write.partitionBy("shard").parquet(folder)
+    stored = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    since, counters, step = np.full(slots, _NEVER, np.uint8), np.zeros(slots, np.uint16), 0
+    while step < shards or (step < longest * shards and (since[since < _NEVER] > step - shards).any()):
         rows = stored.where(F.col("shard") == step % shards).select("lang", "text")
-        counts = rows.mapInArrow(_count_step(since, step, shards, longest), _COUNTS)
-        counts.write.parquet(f"{folder}/counts/step={step}")
+        fields = "part int, places binary, counts binary"
+        counts = rows.mapInArrow(_scan(since, step, shards, longest), fields).repartition("part").mapInArrow(_add_up, fields)
+        for row in counts.collect():  # no more than all counters, however long the texts
+            places = row["part"] * _PART + np.frombuffer(row["places"], "<u2").astype(int)
+            counters[places] = np.minimum(counters[places].astype(int) + np.frombuffer(row["counts"], "<u2"), 65535)
         step += 1
-        counted = spark.read.schema(f"{_COUNTS}, step int").parquet(f"{folder}/counts")
-        if step <= (longest - 1) * shards:
-            since[_reached(counted.where(F.col("words") < longest), least, slots) & (since == _NEVER)] = step
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+        since[(counters >= least) & (since == _NEVER)] = step
+    exact = stored.select("lang", "text").mapInArrow(_frequent_phrases(counters, least, longest), "lang string, phrase string, words int, n long")
+    return exact.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def _part(words: Column, first: Column, length: Column) -> Column:
@@ -136,8 +165,8 @@ def collocations(
         F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text")
     ).where("text <> ''")
     counts = count_phrases(texts, longest, least, shards, slots).checkpoint()
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least)
+    totals = counts.where("words = 0").select("lang", "n")
+    frequent = counts.where("words > 0")
     phrases = frequent.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))

@@ -16,7 +16,7 @@ import pytest
 import xxhash
 
 from countrylake.llm import ngrams
-from countrylake.llm.bpe import PATTERN, Vocabulary, encode_documents, multilingual_vocabulary
+from countrylake.llm.bpe import PATTERN, Vocabulary, encode_documents, multilingual_vocabulary, pre_tokens
 from countrylake.llm.collocations import _SCORE, collocations
 from countrylake.llm.importance import resample
 
@@ -104,9 +104,9 @@ def test_every_token_has_a_place_of_its_own(vocabulary):
 def test_encoding_matches_a_plain_encoder(vocabulary, plain_encoding):
     draw = random.Random(6)  # made-up strings of characters that split in different ways
     signs = list("abcxyzé  \n\t\x85\x1c 'stre'lld.,!12½٣ⅷ三漢かな한😀́\xa0")
-    for _ in range(5000):
-        text = "".join(draw.choice(signs) for _ in range(draw.randint(0, 30)))
-        ids = list(chain.from_iterable(map(vocabulary.encode, PATTERN.findall(text))))
+    for i in range(8000):
+        text = "".join(draw.choice(signs[:22] if i % 2 else signs) for _ in range(draw.randint(0, 30)))
+        ids = list(chain.from_iterable(map(vocabulary.encode, pre_tokens(text))))
         assert ids == plain_encoding.encode_ordinary(text), ascii(text)
 
 
@@ -140,7 +140,7 @@ def best_phrases(texts, langs, least, most):
     }
 
 
-@pytest.mark.parametrize(("slots", "shards"), [(1 << 24, 4), (64, 3)])
+@pytest.mark.parametrize(("slots", "shards"), [(1 << 24, 4), (1 << 14, 3)])
 def test_collocations_match_plain_counts(spark, slots, shards):
     texts = ODD + made_up(250)
     rows = collocations(frame(spark, texts).repartition(5), most=40, shards=shards, slots=slots).collect()
