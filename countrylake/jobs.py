@@ -525,7 +525,7 @@ SELECT * FROM alias_coverage;
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every warehouse table and view from the raw inputs; one report row per object."""
-    return refresh.warehouse_refresh(spark, refresh.read_inputs(spark, folder), Layout()).drop("error")
+    return refresh.warehouse_refresh(spark, refresh.read_inputs(spark, folder), Layout()).drop("state", "error")
 
 
 def probe_loads(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from countrylake import jobs
-from countrylake import operators as op
 from countrylake.plans import datasets, refresh
 from countrylake.plans.published import VIEW_TABLES, Layout
 from countrylake.session import read_table
@@ -26,6 +25,7 @@ CODED_TABLES = (
     "knoema_burglary", "knoema_crime", "knoema_homicide",
 )
 CRIME_TABLES = ("unodc_homicide", "unodc_violent_crime", "unodc_corruption")
+CLEANED = Layout("cleaned_external", "cleaned_internal", "cleaned_warehouse")
 COVERAGE_SCRIPT = Path(__file__).parent / "plans" / "country_coverage.sql"
 
 log = logging.getLogger(__name__)
@@ -115,8 +115,16 @@ def code_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stacked crime statistics with a dense id, declared their primary key."""
-    rows = op.surrogate_key(datasets.crime_stats_dataset(read_table(spark, folder, "crime_stats")))
-    return spark.table(replace_table(rows, "crime_stats", Layout().external, key=["id"]))
+    replace_table(datasets.crime_stats_dataset(read_table(spark, folder, "crime_stats")), "crime_stats", Layout().external, numbered="id")
+    return spark.table(f"{Layout().external}.crime_stats")
+
+
+def warehouse_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the whole warehouse twice, then free what the first build still takes."""
+    inputs = refresh.read_inputs(spark, folder)
+    for _ in range(2):
+        refresh.warehouse_refresh(spark, inputs, CLEANED, rebuild=True)
+    return refresh.warehouse_cleanup(spark, CLEANED)
 
 
 def country_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,16 @@ RANKING_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of the loaded seismic and crime tables.
+QUAKE_COLUMNS = (
+    "datetime", "latitude", "longitude", "depth", "mag", "magtype", "nst", "gap", "dmin", "rms", "net", "event_code", "updated",
+    "place", "type", "horizontalerror", "deptherror", "magerror", "magnst", "status", "locationsource", "magsource",
+)
+CRIME_COLUMNS = (
+    "dataset", "iso3_code", "country", "region", "subregion", "indicator", "dimension", "category", "sex", "age", "year",
+    "measurement", "value", "source",
+)
+
 CRIME_DATASETS = ("homicide", "violent_crime", "corruption")
 SERIES_DATASETS = ("burglary", "crime", "homicide")
 

@@ -1,13 +1,14 @@
 """The whole-warehouse refresh: every table, code, key and view from the raw inputs.
 
-Each table is computed as one lazy plan (dataset -> codes -> dense ids), written
-once with ``replace_table`` (staging, key check, atomic swap), and fingerprinted
-with its inputs' files, schemas and plans and the package's own source.  A rerun,
+Each table is computed as one lazy plan (dataset -> codes), written once with
+``replace_table`` (staging, checks, dense ids, atomic swap), counted while it is written, and
+fingerprinted with its inputs' files and schemas and the package's own source.  A rerun,
 in this process or another, skips tables whose published version already carries the
 same fingerprint, so after a stop only unfinished tables are rebuilt, and two runs
 over the same inputs publish the same rows.  A table that cannot be loaded is logged
-and reported with its cause; it keeps its previous version, and the others go on.  A
-user's SQL script may follow the tables.  The regional views come last.
+and reported with its cause; it keeps its previous version, and the others go on.  So is one
+that lacks a column.  A user's SQL script may follow the tables.  The regional views come
+last, each as soon as every table it reads has a version.
 """
 
 from __future__ import annotations
@@ -15,29 +16,27 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from countrylake.operators.checks import ConstraintViolation
-from countrylake.operators.records import surrogate_key
 from countrylake.operators.resolve import ALIAS, NAME, attach_code, broadcast_codes
 from countrylake.plans import datasets
-from countrylake.plans.published import Layout, published_views
-from countrylake.session import read_table
+from countrylake.plans.published import VIEW_TABLES, Layout, published_views
+from countrylake.plans.views import INCIDENT_COLUMNS
+from countrylake.session import read_table, table_path
 from countrylake.sinks.tables import (
     FINGERPRINT_PROPERTY,
-    PRIMARY_KEY_PROPERTY,
+    drop_old_versions,
     ensure_namespace,
     load_probe,
     replace_table,
+    stored_versions,
     table_property,
 )
 from countrylake.sinks.views import publish_view, run_script
@@ -50,11 +49,13 @@ RAW_TABLES = (
 )
 ROW_COUNT_PROPERTY = "countrylake.row_count"
 MATCHED_PROPERTY = "countrylake.matched_rows"
+SOURCE_PROPERTY = "countrylake.source"
 
 MATCHED_COLUMN = "_matched"
 
 log = logging.getLogger(__name__)
 
+SEED_TABLES = ("country_data", "country_name_mapping")
 # The tables the dataset jobs load, in the order they are written.
 DATASET_TABLES = (
     "earthquake_data", "global_terrorism_db", "unodc_homicide", "unodc_violent_crime", "unodc_corruption",
@@ -69,16 +70,18 @@ def namespace_of(table: str, layout: Layout) -> str:
 
 
 class Inputs(Mapping[str, DataFrame]):
-    """The raw tables of a folder by name, each opened when it is first used."""
+    """The raw tables of a folder by name, each opened when it is first used; ``frames`` stand in for some of them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder, self._read = spark, folder, {}
+    def __init__(self, spark: SparkSession, folder: str, frames: Mapping[str, DataFrame] | None = None):
+        self.spark, self.folder, self._frames, self._read = spark, folder, dict(frames or {}), {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
         if name not in RAW_TABLES:
             raise KeyError(name)
         if name not in self._read:
-            self._read[name] = read_table(self._spark, self._folder, name)
+            self._read[name] = read_table(self.spark, self.folder, name)
         return self._read[name]
 
     def __iter__(self):
@@ -87,6 +90,22 @@ class Inputs(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(RAW_TABLES)
 
+    def replaced(self, frames: Mapping[str, DataFrame]) -> Inputs:
+        """These inputs with other rows for some tables."""
+        return Inputs(self.spark, self.folder, {**self._frames, **frames})
+
+    def signature(self, name: str) -> list:
+        """What a table reads: its schema and its files' names, sizes and times, listed and combined by Spark.
+
+        A stand-in never counts as unchanged.
+        """
+        if name in self._frames:
+            return [uuid.uuid4().hex]
+        schema = self[name].schema.json()
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(self.folder, name))
+        state = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return [schema, *state]
+
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     """The raw input tables of a folder, by name."""
@@ -104,9 +123,14 @@ class TableSpec:
     keyed: bool = True
     key: Sequence[str] = ()
     required: Sequence[str] = ()
+    columns: Sequence[str] = ()  # those without which the table isn't published
     reported: bool = True
 
 
+class LostColumn(ValueError):
+    """A table would be published without a column that it should have."""
+
+
 @lru_cache(maxsize=1)
 def _source_digest() -> str:
     """A digest of the modules that decide what a table holds."""
@@ -115,26 +139,6 @@ def _source_digest() -> str:
     return hashlib.sha256(b"".join(f.read_bytes() for f in files)).hexdigest()
 
 
-def _input_signature(df: DataFrame) -> list:
-    """What an input reads: its schema, its plan without session-bound ids, and its files' names, sizes and times.
-
-    Spark lists the files and combines their properties.  An input without files never counts as unchanged.
-    """
-    spark, fields = df.sparkSession, "spark.sql.debug.maxToStringFields"
-    shown = spark.conf.get(fields)
-    spark.conf.set(fields, 100_000)
-    try:
-        plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
-    finally:
-        spark.conf.set(fields, shown)
-    names = [unquote(name) for name in df.inputFiles()]
-    if not names:
-        return [uuid.uuid4().hex]
-    files = spark.read.format("binaryFile").load(names)
-    state = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return [df.schema.json(), plan, *state]
-
-
 def fingerprint(spec: TableSpec, signatures: Mapping[str, list], layout: Layout) -> str:
     """A digest of the table's name, layout, source code and inputs, equal in every process."""
     parts = {
@@ -173,13 +177,13 @@ def table_specs(inputs: Mapping[str, DataFrame], layout: Layout) -> list[TableSp
         TableSpec("country_name_mapping", public, lambda: seed_aliases(inputs["country_aliases"]),
                   ["country_aliases"]),
         TableSpec("earthquake_data", ext, lambda: datasets.earthquake_dataset(inputs["quake_feed"]),
-                  ["quake_feed"], keyed=False),
+                  ["quake_feed"], keyed=False, columns=datasets.QUAKE_COLUMNS),
         TableSpec("global_terrorism_db", ext,
                   lambda: coded(datasets.incident_dataset(inputs["incidents"]), "country_txt"),
-                  ["incidents", *seed]),
-        TableSpec("unodc_homicide", ext, crime("homicide"), ["crime_stats"]),
-        TableSpec("unodc_violent_crime", ext, crime("violent_crime"), ["crime_stats"]),
-        TableSpec("unodc_corruption", ext, crime("corruption"), ["crime_stats"]),
+                  ["incidents", *seed], columns=[c if isinstance(c, str) else c[0] for c in INCIDENT_COLUMNS]),
+        TableSpec("unodc_homicide", ext, crime("homicide"), ["crime_stats"], columns=datasets.CRIME_COLUMNS),
+        TableSpec("unodc_violent_crime", ext, crime("violent_crime"), ["crime_stats"], columns=datasets.CRIME_COLUMNS),
+        TableSpec("unodc_corruption", ext, crime("corruption"), ["crime_stats"], columns=datasets.CRIME_COLUMNS),
         TableSpec("global_terrorism_index", ext,
                   lambda: coded(datasets.ranking_dataset(inputs["ranking_pages"]), "country"),
                   ["ranking_pages", *seed]),
@@ -199,37 +203,49 @@ def table_specs(inputs: Mapping[str, DataFrame], layout: Layout) -> list[TableSp
     ]
 
 
+def _check_columns(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> None:
+    """Refuse a table without its declared columns, or without one that the same code gave its previous version."""
+    full = f"{spec.namespace}.{spec.name}"
+    expected = list(spec.columns)
+    if table_property(spark, full, SOURCE_PROPERTY) == _source_digest():
+        expected += [c for c in spark.table(full).columns if not (spec.keyed and c == "id")]
+    lost = [c for c in dict.fromkeys(expected) if c not in rows.columns]
+    if lost:
+        raise LostColumn(f"{spec.name} would lose the column {', '.join(lost)}, which its source no longer has")
+
+
 def _write_table(spark: SparkSession, spec: TableSpec, mark: str) -> None:
-    """Compute a table once and publish it with its counts."""
-    rows = spec.build()
+    """Compute and write a table once, counting its rows on the way, and publish it."""
+    rows, counts = spec.build(), Observation()
+    _check_columns(spark, spec, rows)
     measures = {ROW_COUNT_PROPERTY: F.count(F.lit(1))}
     if MATCHED_COLUMN in rows.columns:
         measures[MATCHED_PROPERTY] = F.count_if(MATCHED_COLUMN)
-    if spec.keyed:
-        rows = surrogate_key(rows)  # the rows are materialised here, so counting them again is a short scan
-        measures |= {"first": F.min("id"), "last": F.max("id")}
+    counted = rows.observe(counts, *[m.alias(name) for name, m in measures.items()]).drop(MATCHED_COLUMN)
 
     def properties(staging: str) -> dict[str, str]:
-        source = rows if MATCHED_COLUMN in rows.columns else spark.table(staging)
-        found = source.agg(*[m.alias(name) for name, m in measures.items()]).first().asDict()
-        first, last, count = found.pop("first", None), found.pop("last", None), found[ROW_COUNT_PROPERTY]
-        if not spec.keyed:
-            return {name: str(value) for name, value in found.items()}
-        if count and (first, last) != (1, count):
-            raise ConstraintViolation(f"{spec.name}: {count} rows have ids from {first} to {last}")
-        return {PRIMARY_KEY_PROPERTY: "id"} | {name: str(value) for name, value in found.items()}
+        found = counts.get  # empty where Spark saw before it ran that there are no rows
+        return {SOURCE_PROPERTY: _source_digest()} | {name: str(found.get(name, 0)) for name in measures}
+
+    replace_table(counted, spec.name, spec.namespace, key=list(spec.key) or None, required=spec.required,
+                  fingerprint=mark, properties=properties, numbered="id" if spec.keyed else None)
+
 
-    replace_table(rows.drop(MATCHED_COLUMN), spec.name, spec.namespace, key=list(spec.key) or None,
-                  required=spec.required, fingerprint=mark, properties=properties)
+def _cause(error: Exception) -> str:
+    return str(error).strip().split("\n\n")[0] or type(error).__name__
 
 
 def build_tables(
-    spark: SparkSession, inputs: Mapping[str, DataFrame], layout: Layout = Layout(), only: Sequence[str] | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    layout: Layout = Layout(),
+    only: Sequence[str] | None = None,
+    rebuild: bool = False,
 ) -> list[dict]:
-    """Write every (or every named) warehouse table whose inputs changed; report each.
+    """Write every (or every named) warehouse table whose inputs changed, or all with ``rebuild``; report each.
 
-    A row has ``table_name``, ``row_count`` of the rows a reader now finds, ``matched_rows`` and ``error``: the cause
-    when the table could not be loaded, else None.
+    A row has ``table_name``, ``row_count`` of the rows a reader now finds (None without a version), ``matched_rows``
+    and ``error``: the cause when the table could not be loaded, else None.
     """
     for ns in (layout.external, layout.internal, layout.public):
         ensure_namespace(spark, ns)
@@ -241,19 +257,19 @@ def build_tables(
         try:
             for name in spec.inputs:
                 if name not in signatures:
-                    signatures[name] = _input_signature(inputs[name])
+                    signatures[name] = inputs.signature(name)
             mark = fingerprint(spec, signatures, layout)
-            if table_property(spark, full, FINGERPRINT_PROPERTY) != mark:
+            if rebuild or table_property(spark, full, FINGERPRINT_PROPERTY) != mark:
                 _write_table(spark, spec, mark)
         except Exception as e:
             log.exception("%s was not loaded; its previous version stays", full)
-            error = str(e).strip().split("\n\n")[0] or type(e).__name__
+            error = _cause(e)
         if spec.reported or error:
-            matched = table_property(spark, full, MATCHED_PROPERTY)
+            rows, matched = (table_property(spark, full, p) for p in (ROW_COUNT_PROPERTY, MATCHED_PROPERTY))
             report.append(
                 {
                     "table_name": spec.name,
-                    "row_count": int(table_property(spark, full, ROW_COUNT_PROPERTY) or 0),
+                    "row_count": int(rows) if rows is not None else None,
                     "matched_rows": int(matched) if matched is not None else None,
                     "error": error,
                 }
@@ -261,38 +277,90 @@ def build_tables(
     return report
 
 
-def publish_views(
+def build_views(
     spark: SparkSession, layout: Layout = Layout(), include_undeployed: bool = False, only: Sequence[str] | None = None
-) -> DataFrame:
-    """Create or replace the regional views; ``(view_name, row_count)`` per view."""
+) -> list[dict]:
+    """Create or replace every (or every named) regional view whose tables can be read; report each as ``build_tables``.
+
+    A view over a table that never loaded, or that can't be created, is left as it is and reported with the cause.
+    """
     ensure_namespace(spark, layout.public)
-    counts = []
+    report = []
     for name, sql in published_views(layout, include_undeployed).items():
-        if only is None or name in only:
-            publish_view(spark, f"{layout.public}.{name}", sql)
-            counts.append((name, spark.table(f"{layout.public}.{name}").count()))
+        if only is not None and name not in only:
+            continue
+        full, rows, error = f"{layout.public}.{name}", None, None
+        tables = [f"{layout.public if t in SEED_TABLES else namespace_of(t, layout)}.{t}" for t in VIEW_TABLES[name]]
+        missing = [t for t in tables if not spark.catalog.tableExists(t)]
+        try:
+            if missing:
+                raise LookupError(f"{name} reads {', '.join(missing)}, which never loaded")
+            publish_view(spark, full, sql)
+        except Exception as e:
+            log.exception("%s was not published", full)
+            error = _cause(e)
+        if not missing and spark.catalog.tableExists(full):
+            rows = spark.table(full).count()
+        report.append({"table_name": name, "row_count": rows, "matched_rows": None, "error": error})
+    return report
+
+
+def publish_views(
+    spark: SparkSession, layout: Layout = Layout(), include_undeployed: bool = False, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Create or replace the regional views; ``(view_name, row_count)`` per published view."""
+    counts = [(r["table_name"], r["row_count"]) for r in build_views(spark, layout, include_undeployed, only) if not r["error"]]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
 def warehouse_refresh(
-    spark: SparkSession, inputs: Mapping[str, DataFrame], layout: Layout = Layout(), script: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    layout: Layout = Layout(),
+    script: str | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Rebuild the warehouse: ``(table_name, row_count, loaded, matched_rows, error)`` per object.
+    """Rebuild the warehouse: ``(table_name, row_count, loaded, matched_rows, state, error)`` per object.
 
-    ``script``, a SQL file, runs over the written tables; the tables it creates become warehouse tables.
+    ``state`` is ``published``; or, with the cause in ``error``, ``kept`` where an earlier version stays readable and
+    ``missing`` where there is none.  ``script``, a SQL file, runs over the written tables; the tables it creates
+    become warehouse tables.
     """
-    out = [
-        (r["table_name"], r["row_count"], r["error"] is None and r["row_count"] > 0, r["matched_rows"], r["error"])
-        for r in build_tables(spark, inputs, layout)
-    ]
+    report = build_tables(spark, inputs, layout, rebuild=rebuild)
     if script:
-        out += [(t, n, n > 0, None, None) for t, n in run_script(spark, script, layout.public).items()]
-    views = publish_views(spark, layout).collect()
-    out += [(v["view_name"], v["row_count"], v["row_count"] > 0, None, None) for v in views]
-    schema = "table_name string, row_count bigint, loaded boolean, matched_rows bigint, error string"
+        made = run_script(spark, script, layout.public)
+        report += [{"table_name": t, "row_count": n, "matched_rows": None, "error": None} for t, n in made.items()]
+    report += build_views(spark, layout)
+    out = []
+    for r in report:
+        state = "published" if r["error"] is None else "missing" if r["row_count"] is None else "kept"
+        loaded = r["error"] is None and r["row_count"] > 0
+        out.append((r["table_name"], r["row_count"], loaded, r["matched_rows"], state, r["error"]))
+    schema = "table_name string, row_count bigint, loaded boolean, matched_rows bigint, state string, error string"
     return spark.createDataFrame(out, schema)
 
 
+def stored_tables(layout: Layout = Layout()) -> list[str]:
+    """Full names of the tables that a refresh reports and stores, views left out."""
+    return [f"{layout.public}.{t}" for t in SEED_TABLES] + [f"{namespace_of(t, layout)}.{t}" for t in DATASET_TABLES]
+
+
+def warehouse_cleanup(spark: SparkSession, layout: Layout = Layout(), keep: int = 1) -> DataFrame:
+    """Drop the replaced versions that this process wrote: ``(table_name, row_count, stored_rows, freed_bytes)`` per table.
+
+    ``keep`` versions of each table stay, the current one included, and so does one that is being read.
+    ``stored_rows`` counts the rows of all versions that the warehouse then holds.
+    """
+    out = []
+    for table in stored_tables(layout):
+        if spark.catalog.tableExists(table):
+            freed = drop_old_versions(spark, table, keep)
+            namespace, name = table.rsplit(".", 1)
+            stored = sum(spark.table(f"{namespace}.{v}").count() for v in stored_versions(spark, table))
+            out.append((name, spark.table(table).count(), stored, freed))
+    return spark.createDataFrame(out, "table_name string, row_count bigint, stored_rows bigint, freed_bytes bigint")
+
+
 def probe_dataset_tables(spark: SparkSession, layout: Layout = Layout()) -> DataFrame:
     """``(table_name, loaded)`` for each table the dataset jobs write."""
     return load_probe(spark, [f"{namespace_of(n, layout)}.{n}" for n in DATASET_TABLES])

@@ -33,9 +33,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before cutting lineage")
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the Parquet table ``name`` of an input folder lies."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from an input folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def ship_to_executors(spark: SparkSession) -> None:

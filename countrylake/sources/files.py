@@ -11,10 +11,11 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,22 +47,28 @@ def csv_scan(
     and everything else stays text: dates, ``true``, ``NA``, and integers too long
     for ``bigint``.  Quoted fields may hold commas and doubled quotes.  ``null_tokens``
     opts in further missing-value markers.  Non-CSV files are rejected.
+
+    Every file is read by its own header, whatever the order of its columns; case counts for
+    nothing.  A column that a file lacks is NULL there.  With a ``schema``, further columns are
+    left out.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     _check_suffix(paths, CSV_SUFFIXES)
     reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
+    groups = [(group, reader.csv(group).columns) for group in _files_by_header(spark, paths)]
     if schema is None:
-        inferred = reader.option("inferSchema", True).csv(paths).schema
-        fields = [
-            T.StructField(
-                f.name,
-                f.dataType if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType)) else T.StringType(),
-                True,
-            )
-            for f in inferred.fields
-        ]
-        schema = T.StructType(fields)
-    df = reader.schema(schema).csv(paths)
+        schema = _inferred_schema(reader.option("inferSchema", True), groups)
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    fields = {f.name.lower(): f for f in schema}
+    df = None
+    for group, names in groups:  # each file's columns go by its own header
+        own = T.StructType([T.StructField(n, fields[n.lower()].dataType if n.lower() in fields else T.StringType()) for n in names])
+        rows = reader.schema(own).csv(group)
+        rows = rows.select(*[F.col(f"`{n}`").alias(fields[n.lower()].name) for n in names if n.lower() in fields])
+        df = rows if df is None else df.unionByName(rows, allowMissingColumns=True)
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in df.columns]
+    df = df.select("*", *absent).select(*[f"`{f.name}`" for f in schema])
     if null_tokens:
         tokens = list(null_tokens)
         df = df.select(
@@ -75,6 +82,38 @@ def csv_scan(
     return normalize_schema(df)
 
 
+def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The paths to scan together: all as they are given when every file has the same first line, else one list a header."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("place")
+    )
+    starts = lines.where(F.col("_metadata.file_block_start") == 0)
+    headers = starts.groupBy("path").agg(F.rtrim(F.min_by("value", "place"), F.lit("\r")).alias("header")).cache()
+    try:
+        if headers.select("header").distinct().limit(2).count() < 2:
+            return [paths]
+        groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("files")).orderBy("files").collect()
+    finally:
+        headers.unpersist()
+    return [[unquote(file) for file in row["files"]] for row in groups]
+
+
+def _inferred_schema(reader: DataFrameReader, groups: list[tuple[list[str], list[str]]]) -> T.StructType:
+    """Names in the order in which files bring them, each with the narrowest type that holds it in every file."""
+    ranks = {T.IntegerType(): 1, T.LongType(): 1, T.DoubleType(): 2}
+    found: dict[str, tuple[str, int]] = {}
+    for group, _ in groups:
+        rows = reader.csv(group)
+        for field in rows.schema:
+            name, rank = found.get(field.name.lower(), (field.name, 0))
+            own = ranks.get(field.dataType, 3)
+            if own == 3 and len(groups) > 1 and rows.where(F.col(f"`{field.name}`").isNotNull()).isEmpty():
+                own = 0  # a column without values fits any type
+            found[field.name.lower()] = (name, max(rank, own))
+    kinds = {0: T.StringType(), 1: T.LongType(), 2: T.DoubleType(), 3: T.StringType()}
+    return T.StructType([T.StructField(name, kinds[rank]) for name, rank in found.values()])
+
+
 # ---------------------------------------------------------------------------
 # Workbooks
 
@@ -130,7 +169,7 @@ def _cells(row, shared: list[str]) -> list[str | None]:
     for c in row.findall("m:c", _NS):
         place = _column_index(c.get("r")) if c.get("r") else len(cells)
         cells += [None] * (place - len(cells))
-        kind, v = c.get("t", "n"), c.findtext("m:v", None, _NS)
+        kind, v = c.get("t", "n"), c.findtext("m:v", None, _NS) or None  # an empty value is none
         if kind == "inlineStr":
             node = c.find("m:is", _NS)
             v = None if node is None else _text_of(node)

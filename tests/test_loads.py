@@ -59,7 +59,8 @@ def test_a_broken_source_keeps_its_table_and_the_others_are_renewed(spark):
     before = {r["table_name"]: r for r in refresh.build_tables(spark, inputs, layout, only=names)}
     crime = inputs["crime_stats"]
     # Times made up to fail.
-    changed = {**inputs, "quake_feed": inputs["quake_feed"].withColumn("datetime", F.lit("unknown")), "crime_stats": crime.unionAll(crime)}
+    late = inputs["quake_feed"].withColumn("datetime", F.lit("unknown"))
+    changed = inputs.replaced({"quake_feed": late, "crime_stats": crime.unionAll(crime)})
     after = {r["table_name"]: r for r in refresh.build_tables(spark, changed, layout, only=names)}
     assert "unknown" in after["earthquake_data"]["error"] and after["unodc_homicide"]["error"] is None
     assert after["earthquake_data"]["row_count"] == before["earthquake_data"]["row_count"]
@@ -72,12 +73,12 @@ def test_input_signatures_are_equal_in_another_process(spark):
     code = (
         "from pyspark.sql import SparkSession; from countrylake.plans import refresh\n"
         "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
-        f"print('is', refresh._input_signature(refresh.read_inputs(s, {folder!r})['incidents']))"
+        f"print('is', refresh.read_inputs(s, {folder!r}).signature('incidents'))"
     )
     root = str(Path(__file__).resolve().parents[1])
     env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
     other = subprocess.run([sys.executable, "-c", code], cwd=root, env=env, capture_output=True, text=True, timeout=120)
-    found = refresh._input_signature(refresh.read_inputs(spark, folder)["incidents"])
+    found = refresh.read_inputs(spark, folder).signature("incidents")
     assert f"is {found}" in other.stdout
 
 
