@@ -10,21 +10,24 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countrylake.session import ensure_checkpoint_dir
+from countrylake.llm.bpe import Vocabulary, pre_tokens
+from countrylake.session import ensure_checkpoint_dir, ship_to_executors
 
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _END_OF_TEXT = "<|endoftext|>"  # one token, numbered after the ranks, wherever a text holds it
-_GROUP_DOCUMENTS = 6_000  # documents, on average, whose pieces one task packs together
+_GROUP_BYTES = 20 << 20  # bytes of text, on average, whose pieces one task packs together
+_SENT_BYTES = 8 << 20  # bytes of ids that are sent on together
 
 
 @lru_cache(maxsize=2)
-def _encoders(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+def _encoders(path: str) -> tuple:
     """The vocabulary with its full split pattern, and with one that is faster and equal without runs of white space."""
+    import tiktoken
+
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tuple(
@@ -36,24 +39,45 @@ def _encoders(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
 _RUN = re.compile(r"\s\s|[\x1c-\x1f\x85]")
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary.read(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text under the rank file `path`."""
+    full, single = _encoders(path)
+    try:
+        return (full if _RUN.search(text) else single).encode(text, allowed_special="all")
+    except ValueError:  # hundreds of thousands of white-space characters in a row exceed the fast encoder's stack
+        vocabulary, ids = _vocabulary(path), []
+        for part in text.split(_END_OF_TEXT):
+            for piece in pre_tokens(part):
+                ids += vocabulary.encode(piece)
+            ids.append(len(vocabulary.tokens))
+        return ids[:-1]
+
+
 def _tokenized_pieces(path: str, window: int, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        full, single = _encoders(path)
         task, seen = TaskContext.get().partitionId() << 32, {}
+        columns = ["doc_id", "start", "length", "doc_tokens", "ids", "salt"]
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = []
-                for doc_id, text in batch.iloc[first : first + 500].itertuples(index=False):
-                    text = text or ""
-                    # Equal rows are numbered, so that they can be dealt out; which of them has which number is all one.
-                    row = hash((None if pd.isna(doc_id) else doc_id, text))
-                    copy = seen[row] = seen.get(row, -1) + 1
-                    salt = task + copy if copy else 0
-                    ids = (full if _RUN.search(text) else single).encode(text, allowed_special="all")
-                    ids.append(end_id)
-                    data, size = np.array(ids, "<u4").tobytes(), len(ids)
-                    rows += [(doc_id, a, min(window, size - a), size, data[4 * a : 4 * (a + window)], salt) for a in range(0, size, window)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids", "salt"])
+            rows, held = [], 0
+            for doc_id, text in batch.itertuples(index=False):
+                text = text or ""
+                # Equal rows are numbered, so that they can be dealt out; which of them has which number is all one.
+                row = hash((None if pd.isna(doc_id) else doc_id, text))
+                copy = seen[row] = seen.get(row, -1) + 1
+                salt = task + copy if copy else 0
+                data = np.array([*token_ids(text, path), end_id], "<u4").tobytes()
+                size = len(data) // 4
+                rows += [(doc_id, a, min(window, size - a), size, data[4 * a : 4 * (a + window)], salt) for a in range(0, size, window)]
+                held += len(data)
+                if held > _SENT_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
@@ -115,14 +139,16 @@ def pack_documents(
 
     Documents are tokenised with the byte-level rank file `vocabulary`, end with `end_id`, and are cut into full
     windows; the rest of each goes, by best-fit decreasing, into the tightest open sequence. Pieces are dealt to tasks
-    of some thousand documents, each of which packs alone, so the work is independent and repeatable.
+    by about 20 MB of text, each of which packs alone, so the work is independent and repeatable.
 
     Returns one row per piece: doc_id, start, length, doc_tokens, ids (little-endian unsigned 32-bit), sequence_id,
     offset. Null text counts as empty and gives the end token alone; repeated rows are packed once each.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    ship_to_executors(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    parts = max(1, round(texts.count() / _GROUP_DOCUMENTS))
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100)).first()[0] or 0  # a short text takes room too
+    parts = max(1, round(size / _GROUP_BYTES))
     pieces = texts.mapInPandas(
         _tokenized_pieces(vocabulary, window, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary, salt long"
     )

@@ -63,8 +63,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; labels of a quarter of the documents are held out of training."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").distinct()
-    model = fit_quality_model(documents.where(~held_out).join(labels, "doc_id"))
+    model = fit_quality_model(documents, read_table(spark, folder, "labels").where(~held_out))
     return score_quality(documents.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

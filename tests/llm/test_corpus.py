@@ -262,7 +262,7 @@ def test_packing_keeps_every_token(spark, texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
-    odd = [*texts[:20], "a  b \n\n c\u0085d  e", "<|endoftext|> it's  ", "\x1c\x1d x", "a <|endoftext|>b  <|endoftext|><|endoftext|>\n\nc <|endoftext"]
+    odd = [*texts[:20], " " * 2_000_000, "a" + "\n" * 700_000 + "<|endoftext|> b", "a  b \n\n c\u0085d  e", "<|endoftext|> it's  ", "\x1c\x1d x", "a <|endoftext|>b  <|endoftext|><|endoftext|>\n\nc <|endoftext"]
     pieces = pack_documents(documents(spark, odd), default_vocabulary(), window=256).orderBy("doc_id", "start").collect()
     for i, text in enumerate(odd):
         ids = np.frombuffer(b"".join(p["ids"] for p in pieces if p["doc_id"] == i), "<u4").tolist()
@@ -276,7 +276,7 @@ def test_packing_keeps_every_token(spark, texts):
 
 @pytest.mark.parametrize("text", ["'same text'", "concat('text ', id)"])
 def test_packing_deals_out_rows_without_an_id(spark, monkeypatch, text):
-    monkeypatch.setattr(packing, "_GROUP_DOCUMENTS", 50)
+    monkeypatch.setattr(packing, "_GROUP_BYTES", 5500)
     frame = spark.range(2000).selectExpr("CAST(NULL AS LONG) AS doc_id", f"{text} AS text")
     groups = Counter(r["sequence_id"] >> 32 for r in pack_documents(frame, default_vocabulary()).collect())
     assert sum(groups.values()) == 2000 and len(groups) > 30 and max(groups.values()) < 150
