@@ -20,8 +20,7 @@ from countrylake.session import ensure_checkpoint_dir, read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").distinct()
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model, score="_score").where(F.col("_score") >= THRESHOLD).select(docs.columns)
 
 
