@@ -16,7 +16,7 @@ from countrylake.llm.ngrams import Words, hash_spans, intern, runs, split_words
 from countrylake.operators.joins import bounded_broadcast
 from countrylake.session import ensure_checkpoint_dir, ship_to_executors
 
-SLOTS = 1 << 24  # counters of phrases by hash; more phrases than that cost time, not accuracy
+SLOTS = 1 << 25  # counters of phrases by hash; more phrases than that cost time, not accuracy
 _PART = 1 << 14  # counters that are added up together
 _NEVER = 255
 _GAPS, _STOPS = np.frombuffer(b" \t", np.uint8), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
@@ -47,7 +47,7 @@ def _scan(marks: np.ndarray, step: int, shards: int, longest: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = np.frombuffer(zlib.decompress(packed), np.uint8)
-        total = np.zeros(len(since), np.uint16)
+        total = np.zeros(len(since), np.uint8)
         for lang, words in _words_by_language(batches):
             frequent = np.zeros(len(words.starts), np.uint8)  # from when on the run that starts at a word is
             for length, at in runs(words, 0, len(words.starts), longest):
@@ -55,7 +55,7 @@ def _scan(marks: np.ndarray, step: int, shards: int, longest: int):
                 at, active = at[active <= step], active[active <= step]
                 slots = _slots(words, at, length, lang, len(since))
                 found, counts = np.unique(slots[active.astype(int) > step - shards], return_counts=True)
-                total[found] = np.minimum(total[found] + counts, 65535)
+                total[found] = np.minimum(total[found] + counts, 255)
                 frequent = np.full(len(words.starts), _NEVER, np.uint8)
                 frequent[at] = np.maximum(active, since[slots])
         for part, counts in enumerate(total.reshape(-1, min(_PART, len(total)))):
@@ -73,9 +73,9 @@ def _counters(part: int, places: np.ndarray, counts: np.ndarray) -> pa.RecordBat
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for row in (row for batch in batches for row in batch.to_pylist()):
-        part = total.setdefault(row["part"], np.zeros(_PART, np.uint16))
-        places, counts = (np.frombuffer(row[c], "<u2") for c in ("places", "counts"))
-        part[places] = np.minimum(part[places].astype(int) + counts, 65535)
+        part = total.setdefault(row["part"], np.zeros(_PART, np.uint8))
+        places, counts = np.frombuffer(row["places"], "<u2"), np.frombuffer(row["counts"], np.uint8)
+        part[places] = np.minimum(part[places].astype(int) + counts, 255)
     for part, counts in total.items():
         places = np.flatnonzero(counts)
         yield _counters(part, places.astype("<u2"), counts[places])
@@ -115,7 +115,7 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10, shards: i
     `texts` has lang and text without nulls. It is dealt out in shards, which are scanned in turn, over and over. Phrases
     of different lengths are counted in the same scan: one joins in as soon as the phrases that it extends have reached
     the threshold, and stays for one full cycle, so that each shard counts once. These counts are kept by hash in a fixed
-    number of slots (a power of two from 16,384 on), which can only make too many phrases look frequent; a last scan
+    number of slots (a power of two from 16,384 on, counting to 255, which `least` may not exceed), which can only make too many phrases look frequent; a last scan
     counts those that do by their words. The number of all words of a language stands in a row with words = 0.
     """
     spark = texts.sparkSession
@@ -124,14 +124,14 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10, shards: i
     dealt = texts.select("lang", "text", (F.monotonically_increasing_id() % shards).alias("shard"))
     dealt.write.partitionBy("shard").parquet(folder)
     stored = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    since, counters, step = np.full(slots, _NEVER, np.uint8), np.zeros(slots, np.uint16), 0
+    since, counters, step = np.full(slots, _NEVER, np.uint8), np.zeros(slots, np.uint8), 0
     while step < shards or (step < longest * shards and (since[since < _NEVER] > step - shards).any()):
         rows = stored.where(F.col("shard") == step % shards).select("lang", "text")
         fields = "part int, places binary, counts binary"
         counts = rows.mapInArrow(_scan(since, step, shards, longest), fields).repartition("part").mapInArrow(_add_up, fields)
         for row in counts.collect():  # no more than all counters, however long the texts
             places = row["part"] * _PART + np.frombuffer(row["places"], "<u2").astype(int)
-            counters[places] = np.minimum(counters[places].astype(int) + np.frombuffer(row["counts"], "<u2"), 65535)
+            counters[places] = np.minimum(counters[places].astype(int) + np.frombuffer(row["counts"], np.uint8), 255)
         step += 1
         since[(counters >= least) & (since == _NEVER)] = step
     exact = stored.select("lang", "text").mapInArrow(_frequent_phrases(counters, least, longest), "lang string, phrase string, words int, n long")
