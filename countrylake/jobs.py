@@ -25,16 +25,18 @@ from countrylake.functions import (
     whitespace_tokens,
     year_to_date,
 )
-from countrylake.plans import analytics, datasets, refresh, views
+from countrylake.plans import analytics, datasets, places, refresh, views
 from countrylake.plans.published import Layout
 from countrylake.plans.regions import CRIME_INDICATORS, GULF_STATES, INDICATOR_METRICS
 from countrylake import streaming
-from countrylake.session import ensure_checkpoint_dir, read_table
+from countrylake.session import read_table
+from countrylake.sinks.tables import replace_table
 from countrylake.sources import indicators as indicator_source
 from countrylake.sources import series as series_source
 from countrylake.sources import sheets as sheet_source
 from countrylake.sources.files import xlsx_scan
-from countrylake.sources.seed import seed_aliases, seed_countries
+from countrylake.sources.pages import report_pages
+from countrylake.sources.seed import COUNTRY_REQUIRED, seed_aliases, seed_countries
 
 # Columns the incident feed promises are never NULL; the key check's default.
 INCIDENT_REQUIRED = (
@@ -388,6 +390,14 @@ def crime_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return xlsx_scan(_t(spark, folder, "workbook_files"), WORKBOOK_SCHEMA)
 
 
+def report_file_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly ranking tables out of the landed PDF reports; the year is the one in the file's name."""
+    pages = report_pages(_t(spark, folder, "report_files"))
+    plain = F.regexp_replace("text", "[\u2013\u2212](?=[0-9])", "-")  # a dash typed for a minus
+    year = F.regexp_extract("file_name", "(?:19|20)[0-9]{2}", 0).try_cast("int")
+    return datasets.ranking_dataset(pages.withColumn("text", plain).withColumn("report_year", year))
+
+
 def matrix_series(spark: SparkSession, folder: str) -> DataFrame:
     """Date-by-series matrix exports as one row per series."""
     return op.matrix_to_series(_t(spark, folder, "series_matrix"), MATRIX_DIMENSIONS)
@@ -508,21 +518,34 @@ def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.alias_suggestions(unmatched_country_names(spark, folder), _lookup(spark, folder))
 
 
-# --- warehouse writes ---------------------------------------------------------------
+def coded_earthquakes(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest report of each earthquake with the code of the country that its place names."""
+    events = latest_record_per_key(spark, folder).where("type = 'earthquake'").withColumn("datetime", normalize_timestamp("datetime"))
+    return places.name_event_countries(events, _codes(spark, folder, "alias"))
 
-# An example user script for the SQL step: alias coverage of each canonical country.
-ALIAS_COVERAGE_SCRIPT = """
-CREATE OR REPLACE TEMPORARY VIEW alias_counts AS
-  SELECT canonical_name, count(*) AS aliases, count(DISTINCT alias) AS distinct_aliases
-  FROM country_name_mapping GROUP BY canonical_name;
-CREATE OR REPLACE TEMPORARY VIEW alias_coverage AS
-  SELECT c.id, c.name, c.iso3, coalesce(a.aliases, 0) AS aliases, coalesce(a.distinct_aliases, 0) AS distinct_aliases,
-         a.canonical_name IS NULL AS without_alias
-  FROM country_data c LEFT JOIN alias_counts a ON c.name = a.canonical_name;
-SELECT * FROM alias_coverage;
-"""
+
+def earthquake_country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Earthquakes per country and year, with the strongest magnitude."""
+    return places.earthquake_country_summary(coded_earthquakes(spark, folder))
+
+
+def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gulf states compared metric by metric: newest value, change and rank."""
+    rankings = datasets.ranking_dataset(_t(spark, folder, "ranking_pages"))
+    return analytics.regional_scorecard(
+        regional_series_history(spark, folder), regional_crime_stats(spark, folder), regional_indicators(spark, folder),
+        op.allowlist_filter(rankings, {"country": GULF_STATES}),
+    )
+
+
+def site_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Earthquakes and attacks around every place of a regional incident."""
+    quakes = latest_record_per_key(spark, folder).where("type = 'earthquake'")
+    return places.site_exposure(regional_incidents(spark, folder), quakes, _t(spark, folder, "incidents"))
 
 
+# --- warehouse writes ---------------------------------------------------------------
+
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every warehouse table and view from the raw inputs; one report row per object."""
     return refresh.warehouse_refresh(spark, refresh.read_inputs(spark, folder), Layout()).drop("state", "error")
@@ -539,38 +562,21 @@ def replace_country_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fully replace the country dimension table with the seeded countries and read it back."""
     layout = Layout()
     countries = seed_countries(_t(spark, folder, "countries"))
-    from countrylake.sinks.tables import replace_table
-    from countrylake.sources.seed import COUNTRY_REQUIRED
-
     replace_table(countries, "country_data", layout.public, key=["id"], required=COUNTRY_REQUIRED)
     return spark.table(f"{layout.public}.country_data")
 
 
-def alias_coverage_script(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a multi-statement SQL script over the seeded country tables."""
-    from countrylake.sinks.views import sql_file_transform
-
-    return sql_file_transform(
-        spark,
-        ALIAS_COVERAGE_SCRIPT,
-        {
-            "country_data": seed_countries(_t(spark, folder, "countries")),
-            "country_name_mapping": seed_aliases(_t(spark, folder, "country_aliases")),
-        },
-    )
-
-
 # --- streams ------------------------------------------------------------------------
 
 STREAM_NAMESPACE = "streams"
 
 
-def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files read as a stream, a few files per micro-batch.
+def _stream_of(spark: SparkSession, folder: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """A table's Parquet files read as a stream, about `batch_bytes` of them per micro-batch.
 
     A table is a folder of part files or, as small ones are, a single file, which a stream can only find by name.
     """
-    stream = spark.readStream.schema(_t(spark, folder, name).schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(_t(spark, folder, name).schema).option("maxBytesPerTrigger", batch_bytes)
     table = f"{folder.rstrip('/')}/{name}.parquet"
     files, path = _file_system(spark, table)
     if files.getFileStatus(path).isDirectory():

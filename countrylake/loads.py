@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from countrylake import jobs
-from countrylake.plans import datasets, refresh
+from countrylake.plans import datasets, places, refresh
 from countrylake.plans.published import VIEW_TABLES, Layout
 from countrylake.session import read_table
 from countrylake.sinks.tables import load_probe, replace_table
@@ -27,6 +27,7 @@ CODED_TABLES = (
 CRIME_TABLES = ("unodc_homicide", "unodc_violent_crime", "unodc_corruption")
 CLEANED = Layout("cleaned_external", "cleaned_internal", "cleaned_warehouse")
 COVERAGE_SCRIPT = Path(__file__).parent / "plans" / "country_coverage.sql"
+ALIAS_SCRIPT = Path(__file__).parent / "plans" / "alias_coverage.sql"
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +93,12 @@ def indicator_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return answers
 
 
+def earthquake_country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the earthquakes with their country codes; return their numbers per country and year."""
+    replace_table(jobs.coded_earthquakes(spark, folder), "earthquakes_by_country", Layout().external, key=["event_code"])
+    return places.earthquake_country_summary(spark.table(f"{Layout().external}.earthquakes_by_country"))
+
+
 def acronyms_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the acronyms tab of every spreadsheet fetch."""
     return _dataset(spark, folder, "acronyms")
@@ -174,3 +181,10 @@ def country_coverage(spark: SparkSession, folder: str, script: str = str(COVERAG
     _load(spark, folder, CODED_TABLES)
     run_script(spark, script, Layout().public)
     return spark.table(f"{Layout().public}.country_coverage")
+
+
+def alias_coverage(spark: SparkSession, folder: str, script: str = str(ALIAS_SCRIPT)) -> DataFrame:
+    """Run a SQL script file over the country tables and return the alias coverage table that it creates."""
+    _load(spark, folder, refresh.SEED_TABLES)
+    run_script(spark, script, Layout().public)
+    return spark.table(f"{Layout().public}.alias_coverage")

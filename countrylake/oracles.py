@@ -452,7 +452,60 @@ FROM incidents"""
 )
 
 # Query name -> DuckDB statement of its result.
+EARTHQUAKE_EVENTS_CTE = """
+earthquakes AS (
+  SELECT * FROM quake_feed
+  QUALIFY row_number() OVER (PARTITION BY event_code ORDER BY CAST(updated AS TIMESTAMPTZ) DESC, seq DESC) = 1
+)"""
+
+EARTHQUAKE_COUNTRY_SUMMARY_SQL = _with(LOOKUP_CTES, EARTHQUAKE_EVENTS_CTE) + """
+, named AS (
+  SELECT e.event_code, max_by(struct_pack(code := c.iso3), length(c.match_name)) AS best
+  FROM earthquakes e JOIN alias_codes c ON ends_with(e.place, ', ' || c.match_name) GROUP BY 1
+)
+SELECT best.code AS country_code, CAST(year(CAST(datetime AS TIMESTAMPTZ)) AS INTEGER) AS year, count(*) AS quakes,
+       max(CASE WHEN NOT isnan(mag) THEN mag END) AS strongest
+FROM earthquakes LEFT JOIN named USING (event_code) WHERE type = 'earthquake' GROUP BY ALL"""
+
+REGIONAL_SCORECARD_SQL = f"""
+WITH ranking AS ({RANKING_DATASET_SQL}),
+found AS (
+  SELECT 'knoema_' || table_name AS source, variable AS metric, country, date, value FROM ({REGIONAL_SERIES_HISTORY_SQL})
+  UNION ALL SELECT 'unodc_' || table_name, indicator || ' ' || measurement, country, year, value FROM ({REGIONAL_CRIME_STATS_SQL})
+  WHERE dimension = 'Total' AND category = 'Total' AND sex = 'Total'
+  UNION ALL SELECT 'worldbank_crime_terror', metric, country, year, value FROM ({REGIONAL_INDICATORS_SQL})
+  UNION ALL SELECT 'global_terrorism_index', 'gti_score', country, make_date(report_year, 1, 1), gti_score FROM ranking WHERE country IN {GULF}
+),
+dated AS (
+  SELECT source, metric, country, date, max(value) AS value FROM found
+  WHERE value IS NOT NULL AND NOT isnan(value) AND date IS NOT NULL GROUP BY ALL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY source, metric, country ORDER BY date DESC) AS n FROM dated)
+SELECT a.source, a.metric, a.country, a.date, a.value, b.date AS previous_date, b.value AS previous_value,
+       a.value - b.value AS change,
+       CAST(1 + (SELECT count(*) FROM numbered o WHERE o.n = 1 AND o.source = a.source AND o.metric = a.metric AND o.value > a.value) AS INTEGER) AS region_rank
+FROM numbered a LEFT JOIN numbered b ON a.source = b.source AND a.metric = b.metric AND a.country = b.country AND b.n = 2
+WHERE a.n = 1"""
+
+_KM = "12742.0 * asin(sqrt(least(1.0, sin(radians(e.latitude - s.latitude) / 2) ** 2 + cos(radians(s.latitude)) * cos(radians(e.latitude)) * sin(radians(e.longitude - s.longitude) / 2) ** 2)))"
+_PLACED = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+
+SITE_EXPOSURE_SQL = _with(EARTHQUAKE_EVENTS_CTE) + f"""
+, sites AS (SELECT DISTINCT latitude, longitude FROM incidents WHERE country_txt IN {GULF} AND {_PLACED}),
+shocks AS (
+  SELECT s.latitude, s.longitude, count(*) AS quakes, max(CASE WHEN NOT isnan(mag) THEN mag END) AS strongest, min({_KM}) AS nearest_km
+  FROM sites s JOIN (SELECT * FROM earthquakes WHERE type = 'earthquake' AND {_PLACED}) e ON {_KM} <= 100 GROUP BY ALL
+),
+attacks AS (
+  SELECT s.latitude, s.longitude, count(DISTINCT eventid) AS attacks
+  FROM sites s JOIN (SELECT * FROM incidents WHERE {_PLACED}) e ON {_KM} <= 25 GROUP BY ALL
+)
+SELECT latitude, longitude, coalesce(quakes, 0) AS quakes, strongest, round(nearest_km, 6) AS nearest_km, coalesce(attacks, 0) AS attacks
+FROM sites LEFT JOIN shocks USING (latitude, longitude) LEFT JOIN attacks USING (latitude, longitude)"""
+
 ORACLES = {
+    "earthquake_country_summary": EARTHQUAKE_COUNTRY_SUMMARY_SQL,
+    "regional_scorecard": REGIONAL_SCORECARD_SQL,
     "seed_dimension": SEED_DIMENSION_SQL,
     "title_case": TITLE_CASE_SQL,
     "country_lookup": COUNTRY_LOOKUP_SQL,

@@ -175,3 +175,36 @@ def alias_suggestions(names: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("nearest", nearest)
         .select("name", "nearest.country", "nearest.iso3", "nearest.distance")
     )
+
+
+def regional_scorecard(history: DataFrame, crime: DataFrame, indicators: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Newest value of each metric per country, its change since the value before, and the country's rank.
+
+    The inputs are the regional series history, crime statistics and indicators, and the ranking rows of the region.
+    Missing values and rows without a date don't count; of several values for one date the greatest does.  The greatest
+    newest value ranks first, whatever its date, and equal values share a rank.
+    """
+    totals = crime.where("dimension = 'Total' AND category = 'Total' AND sex = 'Total'")
+    parts = [
+        history.select(F.concat(F.lit("knoema_"), "table_name"), "variable", "country", "date", "value"),
+        totals.select(F.concat(F.lit("unodc_"), "table_name"), F.concat_ws(" ", "indicator", "measurement"), "country", "year", "value"),
+        indicators.select(F.lit("worldbank_crime_terror"), "metric", "country", "year", "value"),
+        rankings.select(
+            F.lit("global_terrorism_index"), F.lit("gti_score"), "country", F.make_date("report_year", F.lit(1), F.lit(1)), "gti_score"
+        ),
+    ]
+    rows = parts[0].toDF("source", "metric", "country", "date", "value")
+    for part in parts[1:]:
+        rows = rows.unionAll(part)
+    key = ["source", "metric", "country"]
+    dated = rows.where(nan_to_null("value").isNotNull() & F.col("date").isNotNull()).groupBy(*key, "date").agg(F.max("value").alias("value"))
+    newest = Window.partitionBy(*key).orderBy(F.desc("date"))
+    steps = dated.select(
+        "*", F.row_number().over(newest).alias("_n"),
+        F.lead("date").over(newest).alias("previous_date"), F.lead("value").over(newest).alias("previous_value"),
+    )
+    rank = F.rank().over(Window.partitionBy("source", "metric").orderBy(F.desc("value")))
+    return steps.where("_n = 1").select(
+        *key, "date", "value", "previous_date", "previous_value", (F.col("value") - F.col("previous_value")).alias("change"),
+        rank.cast("int").alias("region_rank"),
+    )

@@ -1,60 +1,54 @@
-"""Report page scans: document files to ``(path, page_no, text)`` rows.
+"""Report page scans: document files to one row per page.
 
-Decoding a document format is the caller's extractor, a function from file bytes to
-the list of page texts.  ``form_feed_pages`` reads text dumps whose pages are
-separated by form feeds, the layout ``pdftotext`` writes.
+An extractor turns a file's bytes and the wanted page numbers into ``(page_no, text)`` pairs, so it needn't decode
+the other pages.  ``pdf.pdf_pages`` reads PDF reports, ``form_feed_pages`` text dumps as ``pdftotext`` writes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countrylake.session import ship_to_executors
+from countrylake.sources.pdf import pdf_pages
 
-PAGE_SCHEMA = "path string, page_no int, text string"
+Extractor = Callable[[bytes, Collection[int] | None], Iterable[tuple[int, str]]]
 
-Extractor = Callable[[bytes], list[str]]
 
-
-def form_feed_pages(content: bytes) -> list[str]:
+def form_feed_pages(content: bytes, pages: Collection[int] | None = None) -> Iterator[tuple[int, str]]:
     """Pages of a UTF-8 text dump separated by form feeds (a trailing one is ignored)."""
-    text = content.decode("utf-8")
-    pages = text.split("\f")
-    if pages and pages[-1] == "":
-        pages.pop()
-    return pages
+    texts = content.decode("utf-8").split("\f")
+    if texts[-1] == "":
+        texts.pop()
+    return ((number, text) for number, text in enumerate(texts) if pages is None or number in pages)
+
+
+def report_pages(
+    files: DataFrame, name_column: str = "file_name", extractor: Extractor = pdf_pages, pages: Sequence[int] | None = None
+) -> DataFrame:
+    """``(name, page_no, text)`` of the chosen zero-based pages, or of all, of every report in ``content``."""
+    ship_to_executors(files.sparkSession)
+    wanted = None if pages is None else frozenset(pages)
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in batch.itertuples(index=False):
+                yield pd.DataFrame([(name, *page) for page in extractor(bytes(content), wanted)], columns=[name_column, "page_no", "text"])
+
+    return files.select(name_column, "content").mapInPandas(extract, f"{name_column} string, page_no int, text string")
 
 
 def page_scan(
     spark: SparkSession,
     path: str | Sequence[str],
-    extractor: Extractor = form_feed_pages,
+    extractor: Extractor = pdf_pages,
     pages: Sequence[int] | None = None,
     glob: str | None = None,
 ) -> DataFrame:
-    """Extract chosen zero-based pages of every report file under ``path``.
-
-    Each file's bytes go to ``extractor`` inside a pandas batch function on the
-    executors; ``pages`` (default all) selects page numbers, and the selection is a
-    Spark filter after extraction.  One output row per kept page.
-    """
-    ship_to_executors(spark)
+    """``(path, page_no, text)`` of the chosen pages, or of all, of every report file under ``path``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path if isinstance(path, str) else list(path)).select("path", "content")
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for p, content in zip(batch["path"], batch["content"]):
-                texts = extractor(bytes(content))
-                yield pd.DataFrame({"path": [p] * len(texts), "page_no": list(range(len(texts))), "text": texts})
-
-    out = files.mapInPandas(extract, PAGE_SCHEMA)
-    if pages is not None:
-        out = out.where(F.col("page_no").isin(list(pages)))
-    return out
+    return report_pages(reader.load(path if isinstance(path, str) else list(path)), "path", extractor, pages)

@@ -117,3 +117,41 @@ def test_a_newer_empty_fetch_replaces_observations_and_no_payload_moves(spark):
     assert [tuple(r) for r in latest_observations(rows).collect()] == [("A", 2, "m", "Oman", "2020", 1.0)]
     plan = jobs.regional_indicators(spark, data_folder("odd"))._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "payload" in line and ("Aggregate" in line or "Exchange" in line)]
+
+
+def test_keyed_rows_are_those_of_the_dataset(spark):
+    folder = data_folder("odd")
+    keyed, plain = loads.surrogate_key(spark, folder), jobs.crime_stats_dataset(spark, folder)
+    assert sorted(r["id"] for r in keyed.collect()) == list(range(1, plain.count() + 1))
+    assert keyed.drop("id").exceptAll(plain).isEmpty() and plain.exceptAll(keyed.drop("id")).isEmpty()
+
+
+def test_published_views_hold_what_their_jobs_return(spark):
+    folder = data_folder("odd")
+    counts = {r["view_name"]: r["row_count"] for r in loads.publish_views(spark, folder).collect()}
+    expected = {
+        "proper_country": jobs.country_lookup, "knoema_middle_east_data_full": jobs.regional_series_history,
+        "knoema_middle_east_data_latest_record": jobs.regional_series_latest, "terrorism_middle_east": jobs.regional_incidents,
+        "unodc_middle_east": jobs.regional_crime_stats, "worldbank_middle_east": jobs.regional_indicators,
+    }
+    assert counts == {name: job(spark, folder).count() for name, job in expected.items()}
+
+
+def test_probes_replacement_and_alias_script(spark):
+    folder = data_folder("odd")
+    assert {r["loaded"] for r in jobs.probe_loads(spark, folder).collect()} == {True}
+    assert jobs.replace_country_table(spark, folder).exceptAll(jobs.seed_dimension(spark, folder)).isEmpty()
+    before = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    found = loads.alias_coverage(spark, folder).agg(F.count("*"), F.sum("aliases")).first()
+    known = spark.table("warehouse.country_name_mapping").join(spark.table("warehouse.country_data"), F.expr("name = canonical_name"), "left_semi")
+    assert tuple(found) == (spark.table("warehouse.country_data").count(), known.count())
+    assert {t.name for t in spark.catalog.listTables() if t.isTemporary} == before
+
+
+def test_fetched_answers_and_landed_files(spark):
+    folder = data_folder("odd")
+    assert_same_rows(loads.indicator_fetch(spark, folder), folder, ORACLES["indicator_fetch"])
+    assert spark.table("external_data.indicator_fetch_issues").count() > 0
+    workbooks = jobs.crime_workbooks(spark, folder)
+    assert workbooks.select("file_id", "row_no").distinct().count() == workbooks.count() > 0
+    assert jobs.matrix_series(spark, folder).where("size(values) = 0 OR series_no < 1").isEmpty()

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 from folders import data_folder
+from pyspark.sql import functions as F
 from rowsets import assert_same_rows
 
 from countrylake import jobs
-from countrylake.oracles import ORACLES
+from countrylake.oracles import ORACLES, SITE_EXPOSURE_SQL
+from countrylake.plans.places import site_exposure
 
 JOBS = {
     "seed_dimension": jobs.seed_dimension,
@@ -61,6 +63,8 @@ JOBS = {
     "regional_indicators": jobs.regional_indicators,
     "regional_indicators_latest": jobs.regional_indicators_latest,
     "incident_country_year_summary": jobs.incident_country_year_summary,
+    "earthquake_country_summary": jobs.earthquake_country_summary,
+    "regional_scorecard": jobs.regional_scorecard,
     "quake_stream_ingest": jobs.quake_stream_ingest,
     "payload_stream_flatten": jobs.payload_stream_flatten,
 }
@@ -77,3 +81,19 @@ def test_every_oracle_has_a_job():
 def test_job_matches_oracle(spark, name, scale):
     folder = data_folder(scale)
     assert_same_rows(JOBS[name](spark, folder), folder, ORACLES[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_site_exposure_matches_all_pairs(spark, scale):
+    folder = data_folder(scale)
+    found = jobs.site_exposure(spark, folder).withColumn("nearest_km", F.round("nearest_km", 6))
+    assert_same_rows(found, folder, SITE_EXPOSURE_SQL)
+
+
+def test_places_near_poles_and_the_180th_meridian(spark):
+    sites = spark.createDataFrame([(0.0, 179.9), (89.95, 10.0), (float("nan"), 1.0), (91.0, 0.0)], "latitude double, longitude double")
+    events = spark.createDataFrame([(0.0, -179.9, 5.0), (89.95, -170.0, float("nan")), (0.0, 178.0, 9.0)], "latitude double, longitude double, mag double")
+    incidents = spark.createDataFrame([(1, 0.0, -179.95), (1, 0.0, 179.95), (2, 0.0, 179.9)], "eventid long, latitude double, longitude double")
+    rows = {r["latitude"]: tuple(r)[2:] for r in site_exposure(sites, events, incidents).collect()}
+    assert rows[0.0][:2] == (1, 5.0) and rows[0.0][3] == 2 and 22 < rows[0.0][2] < 23
+    assert rows[89.95][:2] == (1, None) and rows[89.95][3] == 0 and len(rows) == 2
