@@ -18,8 +18,8 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     against the chunk's SHA-256: should two chunks share a short hash, their identifiers differ by rank. Documents
     are equal when their ordered identifier lists are; no text is moved, only digests and lists.
 
-    Returns one row per input row: doc_id, keep_id, group_size, kept, text_sha256. Null text counts as empty; rows
-    that repeat an id share its decision; a group whose ids are all null has a null keep_id and keeps every row.
+    Returns one row per input row: doc_id, keep_id, group_size, kept, text_sha256. Null text counts as empty. One row of
+    each group is kept, even where rows repeat an id or have none; a group whose ids are all null has a null keep_id.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
@@ -30,7 +30,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
             F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0)),
             lambda c: F.struct(F.xxhash64(c).alias("short"), F.unhex(F.sha2(c.cast("binary"), 256)).alias("digest")),
         ).alias("chunks"),
-    ).checkpoint()
+    ).checkpoint().withColumn("row", F.monotonically_increasing_id())
     clashes = (
         recipes.select(F.inline("chunks"))
         .groupBy("short")
@@ -45,23 +45,22 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
         .groupBy("text_sha256")
         .agg(F.array_sort(F.collect_set(F.struct("at", "digest"))).alias("verified"))
     )
-    listed = recipes.select("doc_id", "text_sha256", F.col("chunks.short").alias("recipe")).join(
+    listed = recipes.select("doc_id", "row", "text_sha256", F.col("chunks.short").alias("recipe")).join(
         identified, "text_sha256", "left"
     )
     listed = listed.select(
-        "doc_id", "text_sha256", F.struct("recipe", F.coalesce("verified", F.array()).alias("verified")).alias("recipe")
+        "doc_id", "row", "text_sha256", F.struct("recipe", F.coalesce("verified", F.array()).alias("verified")).alias("recipe")
     )
     groups = (
         listed.groupBy("recipe")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .checkpoint()
     )
-    keep = F.coalesce("keep_id", "doc_id")
     return listed.join(groups, "recipe", "left").select(
         "doc_id",
-        keep.alias("keep_id"),
+        F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.coalesce(F.col("doc_id") == keep, keep.isNull()).alias("kept"),
+        F.coalesce(F.col("row") == F.col("keep.row"), F.lit(True)).alias("kept"),
         "text_sha256",
     )

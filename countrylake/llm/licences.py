@@ -167,11 +167,13 @@ def license_report(documents: DataFrame) -> DataFrame:
     """One row per document: its words, the places of the exact phrases, and the labels of all spans found.
 
     Returns doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score (the best span's coverage, else
-    0). Labels are distinct, sorted and comma-joined. Rows that repeat an id share the spans of all of them.
+    0). Labels are distinct, sorted and comma-joined. Rows may repeat an id or have none; each has its own text's spans.
     """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
     found = (
-        license_scan(documents)
-        .groupBy("doc_id")
+        license_scan(documents.select(row.alias("row"), "text"), id_column="row")
+        .withColumnRenamed("doc_id", "row")
+        .groupBy("row")
         .agg(
             F.count_if("exact").alias("n_base"),
             F.min(F.when(F.col("exact"), F.col("first_word"))).alias("first_word"),
@@ -181,9 +183,9 @@ def license_report(documents: DataFrame) -> DataFrame:
             F.max("score").alias("score"),
         )
     )
-    counted = documents.select("doc_id", F.size(license_words(F.col("text"))).cast("long").alias("n_words"))
+    counted = documents.select("doc_id", row.alias("row"), F.size(license_words(F.col("text"))).cast("long").alias("n_words"))
     nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
-    return counted.join(found, "doc_id", "left").fillna(nothing)
+    return counted.join(found, "row", "left").drop("row").fillna(nothing)
 
 
 def _joined(label: Column) -> Column:

@@ -103,6 +103,15 @@ def test_exact_duplicates(spark, texts):
         assert r["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_rows_without_unique_ids_are_decided_one_by_one(spark):
+    rows = [(7, "same"), (7, "same"), (3, "same"), (None, "x"), (None, "x"), (None, "the apache license version 2"), (5, "under the mit license"), (5, "y")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r["doc_id"], r["keep_id"], r["group_size"]) for r in exact_duplicates(frame).collect() if r["kept"])
+    assert kept == Counter([(7, 7, 3), (None, None, 2), (None, None, 1), (5, 5, 1), (5, 5, 1)])
+    labels = Counter((r["doc_id"], r["labels"], r["n_base"]) for r in license_report(frame).collect())
+    assert labels[None, "apache-2", 1] == labels[5, "mit", 1] == labels[5, "", 0] == 1 and sum(labels.values()) == len(rows)
+
+
 def test_licenses(spark):
     texts = [
         None, "", "cc", "Released under the MIT License. Under the MIT-License", "CC BY-NC 4.0 cc by nc", "the mit license",
