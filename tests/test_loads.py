@@ -154,4 +154,5 @@ def test_fetched_answers_and_landed_files(spark):
     assert spark.table("external_data.indicator_fetch_issues").count() > 0
     workbooks = jobs.crime_workbooks(spark, folder)
     assert workbooks.select("file_id", "row_no").distinct().count() == workbooks.count() > 0
-    assert jobs.matrix_series(spark, folder).where("size(values) = 0 OR series_no < 1").isEmpty()
+    series = jobs.matrix_series(spark, folder)
+    assert series.select("export_id", "series_no").distinct().count() == series.count() > 0
