@@ -32,11 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: list[str | None], most: int = _SLICE) -> Iterator[tuple[int, list[bytes]]]:
-    """Encoded texts in runs of about `most` bytes, each with the index of its first text; null is empty."""
+def slices(texts: list[str | bytes | None], most: int = _SLICE) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in UTF-8, in runs of about `most` bytes, each with the index of its first text; null is empty."""
     first, run, size = 0, [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "surrogatepass")
+        data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
         if run and size + len(data) > most:
             yield first, run
             first, run, size = i, [], 0

@@ -20,7 +20,7 @@ from countrylake.session import ensure_checkpoint_dir, ship_to_executors
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _END_OF_TEXT = "<|endoftext|>"  # one token, numbered after the ranks, wherever a text holds it
 _GROUP_BYTES = 20 << 20  # bytes of text, on average, whose pieces one task packs together
-_SENT_BYTES = 8 << 20  # bytes of ids that are sent on together
+_SENT_BYTES = 2 << 20  # bytes of ids that are sent on together
 
 
 @lru_cache(maxsize=2)
