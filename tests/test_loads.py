@@ -84,6 +84,7 @@ def test_input_signatures_are_equal_in_another_process(spark):
 
 def test_script_publishes_its_tables_and_leaves_nothing_else(spark, scratch_dir):
     spaces = {n.name for n in spark.catalog.listDatabases()}
+    temporary = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     path = f"{scratch_dir}/steps.sql"
     Path(path).write_text(
         "-- a comment; with a semicolon\nCREATE TABLE step AS SELECT 'a;b' AS x;\n"
@@ -93,7 +94,7 @@ def test_script_publishes_its_tables_and_leaves_nothing_else(spark, scratch_dir)
         assert run_script(spark, path, "scripted") == {"kept": 1}
     assert spark.table("scripted.kept").first()["x"] == "a;b"
     assert {n.name for n in spark.catalog.listDatabases()} == spaces | {"scripted"}
-    assert not any(t.isTemporary for t in spark.catalog.listTables())
+    assert {t.name for t in spark.catalog.listTables() if t.isTemporary} == temporary
     Path(path).write_text("CREATE TABLE kept AS SELECT 1 AS x; SELECT * FROM missing_table;")
     with pytest.raises(Exception, match="missing_table"):
         run_script(spark, path, "scripted")
