@@ -79,11 +79,13 @@ def mix_sources(
     copies by systematic rounding within strata of like size, and single documents of falling size then close the gap.
 
     Returns one row per input row: doc_id, source, size, source_size, target, copies, taken. Null text has size 0,
-    null is a source of its own, and documents without words are kept once. Reruns give the same mix.
+    null is a source of its own, and documents without words are kept once. Ids may be missing or repeat: rows are
+    told apart by id and text, and those alike in both get copies one by one. Reruns give the same mix.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sized = documents.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")
+        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
+        F.xxhash64(id_column, text_column).alias("key"), F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
     cells = sized.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
     totals = cells.groupBy("source").agg(
@@ -107,8 +109,8 @@ def mix_sources(
     kind = F.floor(F.log2("s.size") * 4)
     placed = sized.where("size > 0").alias("s").join(
         rates.alias("r"), F.col("s.source").eqNullSafe(F.col("r.source")) & (F.col("s.size") == F.col("r.size"))
-    ).select("doc_id", "s.source", "s.size", "rate", kind.alias("kind"), F.pmod(F.xxhash64("doc_id"), F.lit(strata)).alias("part"))
-    along = Window.partitionBy("source", "kind", "part").orderBy(F.desc("size"), F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    ).select("row", "key", "doc_id", "s.source", "s.size", "rate", kind.alias("kind"), F.pmod("key", F.lit(strata)).alias("part"))
+    along = Window.partitionBy("source", "kind", "part").orderBy(F.desc("size"), F.xxhash64("key"), "doc_id")
     shift = F.pmod(F.xxhash64("source", "kind", "part"), F.lit(1000)) / 1000
     upto = F.sum("rate").over(along.rowsBetween(Window.unboundedPreceding, 0))
     rounded = placed.withColumn(
@@ -120,7 +122,7 @@ def mix_sources(
 
 def _corrections(rounded: DataFrame, targets: DataFrame) -> DataFrame:
     """Single documents, one per class of size at most, whose change by one copy closes a source's gap."""
-    one = F.struct("size", "doc_id")
+    one = F.struct("size", "key", "copies", "row")  # rows alike in id and text differ in their copies only
     classes = rounded.groupBy("source", "kind").agg(
         F.sum(F.col("size") * F.col("copies")).alias("taken"),
         F.max(F.when(F.col("copies") < MOST, one)).alias("up"),
@@ -130,21 +132,21 @@ def _corrections(rounded: DataFrame, targets: DataFrame) -> DataFrame:
         F.sum("taken").alias("taken"), F.collect_list("up").alias("ups"), F.collect_list("down").alias("downs")
     ).join(targets, F.col("of").eqNullSafe(F.col("source")))
     gap = F.col("target") - F.col("taken")
-    start = F.struct(F.abs(gap).alias("rest"), F.array().cast("array<bigint>").alias("ids"))
+    start = F.struct(F.abs(gap).alias("rest"), F.array().cast("array<bigint>").alias("rows"))
     choices = F.sort_array(F.when(gap > 0, F.col("ups")).otherwise(F.col("downs")), asc=False)
     picked = F.aggregate(
         choices,
         start,
         lambda have, x: F.when(
             have["rest"] > x["size"] / 2,
-            F.struct((have["rest"] - x["size"]).alias("rest"), F.concat(have["ids"], F.array(x["doc_id"])).alias("ids")),
+            F.struct((have["rest"] - x["size"]).alias("rest"), F.concat(have["rows"], F.array(x["row"])).alias("rows")),
         ).otherwise(have),
     )
-    return gaps.select(F.explode(picked["ids"]).alias("doc_id"), F.signum(gap).cast("int").alias("change"))
+    return gaps.select(F.explode(picked["rows"]).alias("row"), F.signum(gap).cast("int").alias("change"))
 
 
 def _with_copies(sized: DataFrame, rounded: DataFrame, changes: DataFrame, targets: DataFrame) -> DataFrame:
-    chosen = rounded.join(changes, "doc_id", "left").select(
+    chosen = rounded.join(changes, "row", "left").select(
         "doc_id", "source", "size", (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies")
     )
     empty = sized.where("size = 0").select("doc_id", "source", "size", F.lit(1).alias("copies"))

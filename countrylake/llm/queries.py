@@ -78,6 +78,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[c.alias(name) for name, c in counts.items()],
         F.sha2(_listed("certain").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"),
+        (F.size("spans") - F.size("certain")).cast("long").alias("n_added"),
     )
 
 

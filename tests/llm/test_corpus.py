@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_similar
 from countrylake.llm import packing, vectors
@@ -197,6 +200,31 @@ def test_loose_spellings_are_learnt_from_certain_ones():
         assert [text[a:b] for a, _, b in model.spans(text)[1]] == ([span] if span else []), text
 
 
+def test_long_texts_take_one_pass():
+    model = train_personal_data_model(["call +1 555-010-0000 now", 'token = "0123456789abcdef0123" follows'] * 20)
+    name = "n." * 5000  # made-up addresses, numbers and keys
+    line = 'write to a@b.example, x (at) y.example or 555-010-0000, token = "0123456789abcdef0123"\n'
+    text = f"{name}n (at) {'h.' * 5000}org\n" + line * 50_000
+    started = time.process_time()
+    certain, spans = model.spans(text)
+    assert time.process_time() - started < 60
+    assert len(certain) == 50_000 and spans[0] == (0, 0, text.index("\n")) and len(spans) > 150_000
+    assert all(a[2] <= b[0] for a, b in pairwise(spans))
+
+
+def test_mix_takes_rows_without_unique_ids_one_by_one(spark):
+    draw = random.Random(2)
+    texts = [f"t{i} " * draw.randint(1, 300) for i in range(900)]
+    frame = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") % 5 > 1, F.col("doc_id") % 2 + 1))
+    frame = frame.union(frame.where("text LIKE 't7%'"))  # some rows twice
+    rows = mix_sources(frame).collect()
+    plain = Counter(map(tuple, rows))
+    assert len(rows) == frame.count() and plain == Counter(map(tuple, mix_sources(frame.repartition(5)).collect()))
+    assert {r["copies"] for r in rows if r["doc_id"] is None} >= {1, 2}
+    for source, target in {r["source"]: r["target"] for r in rows}.items():
+        assert sum(r["taken"] for r in rows if r["source"] == source) == pytest.approx(target, rel=0.01)
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(1)
     texts = [None, ""] + ["w " * draw.randint(1, 400) for _ in range(600)]
