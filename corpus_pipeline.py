@@ -42,10 +42,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies <> 1").checkpoint()
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    Ids may be missing or repeat, so rows go by id and text; no two with words are alike in both after near duplicates went.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    mixed = mix_sources(rows, id_column="_row").where("copies <> 1")
+    copies = mixed.select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")).checkpoint()
     repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1))))
-    return docs.join(copies, "doc_id", "left").withColumn("_copy", repeated).select(docs.columns)
+    return rows.join(copies, "_row", "left").withColumn("_copy", repeated).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
