@@ -80,8 +80,8 @@ def _ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
     return op.ranking_text_table(_t(spark, folder, "ranking_pages"))
 
 
-def _indicators_coded(spark: SparkSession, folder: str) -> DataFrame:
-    rows = datasets.indicator_dataset(_t(spark, folder, "indicator_payloads"))
+def _indicators_coded(spark: SparkSession, folder: str, regional: bool = False) -> DataFrame:
+    rows = _regional_indicator_input(spark, folder) if regional else indicator_dataset(spark, folder)
     return op.attach_code(rows, None, "country", codes=_codes(spark, folder, "name"))
 
 
@@ -101,8 +101,8 @@ def _series_coded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _regional_indicator_input(spark: SparkSession, folder: str) -> DataFrame:
-    rows = datasets.indicator_dataset(_t(spark, folder, "indicator_payloads"))
-    return op.allowlist_filter(rows, {"country": GULF_STATES, "metric": INDICATOR_METRICS})
+    payloads = _t(spark, folder, "indicator_payloads")
+    return datasets.indicator_dataset(payloads, countries=GULF_STATES, metrics=INDICATOR_METRICS)
 
 
 # --- scalar functions -------------------------------------------------------------
@@ -471,12 +471,12 @@ def regional_crime_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Selected regional indicators, rounded, missing and zero dropped."""
-    return views.regional_indicators(_indicators_coded(spark, folder))
+    return views.regional_indicators(_indicators_coded(spark, folder, regional=True))
 
 
 def regional_indicators_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Selected regional indicators in each metric's latest year."""
-    return views.regional_indicators_latest(_indicators_coded(spark, folder))
+    return views.regional_indicators_latest(_indicators_coded(spark, folder, regional=True))
 
 
 def incident_country_year_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -624,7 +624,7 @@ def quake_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_stream_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed indicator payloads into the latest-page store and return its observations."""
-    table = _stream_table("indicator_observations", folder)
+    table = _stream_table("indicator_pages", folder)
     query = streaming.payload_stream_flatten(
         _stream_of(spark, folder, "indicator_payloads"), STREAM_NAMESPACE, table, _stream_checkpoint(spark, table)
     )

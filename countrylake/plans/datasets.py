@@ -134,14 +134,21 @@ def indicator_year(date_text) -> F.Column:
     return F.when(c.rlike(r"^[0-9]{4}$"), F.make_date(c.cast("int"), F.lit(1), F.lit(1)))
 
 
-def indicator_dataset(payloads: DataFrame, keep_page: bool = False) -> DataFrame:
+def indicator_dataset(
+    payloads: DataFrame,
+    keep_page: bool = False,
+    countries: Sequence[str] | None = None,
+    metrics: Sequence[str] | None = None,
+) -> DataFrame:
     """One long table of metric, country, year and value from landed API pages.
 
     Only each page's latest fetch counts; payloads without observations give no
-    rows.  ``keep_page`` adds ``indicator_id`` and ``page`` in front.
+    rows.  ``keep_page`` adds ``indicator_id`` and ``page`` in front.  Where ``countries`` or
+    ``metrics`` are given, other rows are left out before anything is shuffled.
     """
     keep = ("indicator_id", "page") if keep_page else ()
-    return latest_observations(payloads).select(*keep, "metric", "country", indicator_year("date").alias("year"), "value")
+    rows = latest_observations(payloads, countries, metrics)
+    return rows.select(*keep, "metric", "country", indicator_year("date").alias("year"), "value")
 
 
 def series_dataset(series: DataFrame, dimensions: Sequence[str] = DEFAULT_DIMENSIONS) -> DataFrame:

@@ -9,6 +9,7 @@ from countrylake.sources.indicators import (
     latest_fetch,
     latest_observations,
     replay_transport,
+    slot_transport,
 )
 from countrylake.sources.pages import form_feed_pages, page_scan
 from countrylake.sources.seed import default_seed, seed_aliases, seed_countries
@@ -34,6 +35,7 @@ __all__ = [
     "seed_aliases",
     "seed_countries",
     "sheet_grid_scan",
+    "slot_transport",
     "wide_series_scan",
     "workbook_files",
     "xlsx_scan",

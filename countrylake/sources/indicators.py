@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ OBSERVATIONS = (
 )
 
 Transport = Callable[[DataFrame], DataFrame]
+Request = Callable[[str, int], tuple[int, str | None]]
 
 
 def observations(payload: Column) -> Column:
@@ -72,19 +73,33 @@ def latest_fetch(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_observations(payloads: DataFrame) -> DataFrame:
-    """``(indicator_id, page, metric, country, date, value)`` of each page's latest fetch.
-
-    Payloads are parsed where they are read, so only observations move.  A newer fetch without observations still
-    replaces an older one.
-    """
-    parsed = F.transform(
-        observations(F.col("payload")),
+def named_observations(
+    payload: Column, countries: Sequence[str] | None = None, metrics: Sequence[str] | None = None
+) -> Column:
+    """A payload's observations as ``(metric, country, date, value)``, of the given countries and metrics only."""
+    found = observations(payload)
+    if countries is not None:
+        found = F.filter(found, lambda o: o["country"]["value"].isin(*countries))
+    if metrics is not None:
+        found = F.filter(found, lambda o: o["indicator"]["value"].isin(*metrics))
+    return F.transform(
+        found,
         lambda o: F.struct(
             o["indicator"]["value"].alias("metric"), o["country"]["value"].alias("country"),
             o["date"].alias("date"), o["value"].alias("value"),
         ),
     )
+
+
+def latest_observations(
+    payloads: DataFrame, countries: Sequence[str] | None = None, metrics: Sequence[str] | None = None
+) -> DataFrame:
+    """``(indicator_id, page, metric, country, date, value)`` of each page's latest fetch.
+
+    Payloads are parsed, and countries and metrics chosen, where they are read, so only wanted observations move.  A
+    newer fetch without observations still replaces an older one.
+    """
+    parsed = named_observations(F.col("payload"), countries, metrics)
     fetches = payloads.select("indicator_id", "page", F.struct("fetched_at", "fetch_id", parsed.alias("found")).alias("fetch"))
     latest = fetches.groupBy("indicator_id", "page").agg(F.max("fetch").alias("fetch"))
     return latest.select("indicator_id", "page", F.inline("fetch.found"))
@@ -107,9 +122,9 @@ def replay_transport(landed: DataFrame) -> Transport:
 
     A request for ``(indicator_id, page)`` gets the latest landed fetch of that page
     (an equi-join, so it scales with the archive); a page never landed answers 404
-    with no payload.
+    with no payload.  The archive is reduced to its latest fetches once, here.
     """
-    archive = latest_fetch(landed).select("indicator_id", "page", "http_status", "payload")
+    archive = _land(latest_fetch(landed).select("indicator_id", "page", "http_status", "payload"))
 
     def transport(requests: DataFrame) -> DataFrame:
         answered = requests.join(archive, ["indicator_id", "page"], "left")
@@ -123,19 +138,38 @@ def replay_transport(landed: DataFrame) -> Transport:
     return transport
 
 
+def slot_transport(request: Request, quota: int = 4) -> Transport:
+    """A transport that calls ``request(indicator_id, page)`` for a status and a payload.
+
+    Requests are spread over ``quota`` partitions and each task makes its share one after another, so at most
+    ``quota`` requests are in flight at once.
+    """
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for indicator_id, page in zip(batch["indicator_id"], batch["page"], strict=True):
+                answer = (indicator_id, page, *request(indicator_id, int(page)))
+                yield pd.DataFrame([answer], columns=["indicator_id", "page", "http_status", "payload"])
+
+    def transport(requests: DataFrame) -> DataFrame:
+        ship_to_executors(requests.sparkSession)
+        return requests.select("indicator_id", "page").repartition(quota).mapInPandas(fetch, ANSWER_SCHEMA)
+
+    return transport
+
+
 def http_transport(url_template: str, quota: int = 4, timeout: float = 60.0, attempts: int = 3) -> Transport:
-    """A transport that GETs ``url_template.format(indicator_id=..., page=...)``.
+    """A transport that GETs ``url_template.format(indicator_id=..., page=...)``, at most ``quota`` at once.
 
-    Requests are spread over ``quota`` partitions and each task fetches its share
-    one after another, so at most ``quota`` requests are in flight at once.  A request
-    that times out or finds no server is repeated, and after ``attempts`` recorded with
-    status 504 and the cause.
+    A request that times out or finds no server is repeated, and after ``attempts`` recorded with status 504 and the
+    cause.
     """
 
-    def answer(url: str) -> tuple[int, str]:
+    def request(indicator_id: str, page: int) -> tuple[int, str]:
+        cause = ""
         for _ in range(attempts):
             try:
-                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                with urllib.request.urlopen(url_template.format(indicator_id=indicator_id, page=page), timeout=timeout) as resp:
                     return getattr(resp, "status", None) or 200, resp.read().decode("utf-8")
             except urllib.error.HTTPError as err:
                 return err.code, err.read().decode("utf-8", "replace")
@@ -143,19 +177,7 @@ def http_transport(url_template: str, quota: int = 4, timeout: float = 60.0, att
                 cause = str(err)
         return 504, cause
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            urls = [url_template.format(indicator_id=i, page=int(p)) for i, p in zip(batch["indicator_id"], batch["page"])]
-            status, body = zip(*map(answer, urls)) if urls else ((), ())
-            yield pd.DataFrame(
-                {"indicator_id": batch["indicator_id"], "page": batch["page"], "http_status": status, "payload": body}
-            )
-
-    def transport(requests: DataFrame) -> DataFrame:
-        ship_to_executors(requests.sparkSession)
-        return requests.repartition(quota).mapInPandas(fetch, ANSWER_SCHEMA)
-
-    return transport
+    return slot_transport(request, quota)
 
 
 def _land(df: DataFrame) -> DataFrame:

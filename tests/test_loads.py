@@ -120,6 +120,21 @@ def test_a_newer_empty_fetch_replaces_observations_and_no_payload_moves(spark):
     assert not [line for line in plan.splitlines() if "payload" in line and ("Aggregate" in line or "Exchange" in line)]
 
 
+def test_only_wanted_observations_leave_a_page(spark):
+    # Made-up API answers for the test: the newer fetch of page 1 no longer holds the wanted country.
+    def answer(*rows):
+        found = ",".join(f'{{"indicator":{{"value":"{m}"}},"country":{{"value":"{c}"}},"date":"2020","value":1}}' for m, c in rows)
+        return f"[{{}}, [{found}]]"
+
+    rows = spark.createDataFrame(
+        [(1, "A", 1, "2024-01-01", answer(("m", "Oman"))), (2, "A", 1, "2024-01-02", answer(("m", "Peru"))),
+         (3, "A", 2, "2024-01-01", answer(("m", "Oman"), ("x", "Oman"), ("m", "Peru")))],
+        "fetch_id long, indicator_id string, page int, fetched_at string, payload string",
+    )
+    assert [tuple(r)[:4] for r in latest_observations(rows, ["Oman"], ["m"]).collect()] == [("A", 2, "m", "Oman")]
+    assert latest_observations(rows, ["Oman"]).count() == 2 and latest_observations(rows).count() == 4
+
+
 def test_keyed_rows_are_those_of_the_dataset(spark):
     folder = data_folder("odd")
     keyed, plain = loads.surrogate_key(spark, folder), jobs.crime_stats_dataset(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import time
 import uuid
 import zipfile
 from collections import Counter
@@ -18,7 +19,7 @@ from countrylake.plans.published import Layout
 from countrylake.sinks.tables import load_probe, replace_table
 from countrylake.sinks.views import drop_view, sql_file_transform
 from countrylake.sources.files import csv_scan, workbook_files, xlsx_scan
-from countrylake.sources.indicators import empty_answers, indicator_fetch, replay_transport
+from countrylake.sources.indicators import empty_answers, indicator_fetch, replay_transport, slot_transport
 from countrylake.streaming import payload_observations, payload_stream_flatten, quake_stream_ingest
 
 
@@ -126,6 +127,21 @@ def test_indicator_fetch_follows_pages_and_reports_errors(spark):
     assert [(r["indicator_id"], r["reason"]) for r in empty_answers(answers).collect()] == [("B", "error status")]
 
 
+def test_fetching_keeps_to_its_request_slots(spark, scratch_dir):
+    def request(indicator_id, page):  # a made-up API that records how many others are being answered
+        mine = os.path.join(scratch_dir, f"{indicator_id}-{page}")
+        open(mine, "w").close()
+        time.sleep(0.05)
+        at_once = sum(not name.endswith("done") for name in os.listdir(scratch_dir))
+        os.rename(mine, mine + "done")
+        return 200, f'[{{"pages":2}}, [{{"value":{at_once}}}]]'
+
+    ids = spark.range(12).select(F.concat(F.lit("I"), "id").alias("indicator_id")).repartition(6)
+    answers = indicator_fetch(ids, slot_transport(request, quota=2)).collect()
+    assert len(os.listdir(scratch_dir)) == len(answers) == 24  # every page is asked for once
+    assert all(int(r["payload"].split('"value":')[1][0]) <= 2 for r in answers)
+
+
 def test_csv_scan_keeps_text_and_rejects_other_files(spark, scratch_dir):
     path = os.path.join(scratch_dir, "codes.csv")
     with open(path, "w", encoding="utf-8") as fh:
