@@ -37,15 +37,15 @@ def remove_shared_lines(
 ) -> DataFrame:
     """The documents without the lines that many sites share, all columns kept, and `lines_removed` added or replaced.
 
-    Null texts stay null, a text whose lines all go becomes empty, and rows without an id stay unchanged. Blank lines
-    stay where they are.
+    Null texts stay null, a text whose lines all go becomes empty. Blank lines stay where they are. Ids may be missing or
+    repeat: a row finds its shared lines by a hash of id and text, and rows alike in both have the same ones.
     """
     shared = shared_lines(documents, site_column, text_column, min_sites).select("line").checkpoint()
     lines = F.split(F.col(text_column).cast("string"), "\n")
     hits = (
-        documents.select(F.col(id_column).alias("id"), F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line"))
+        documents.select(F.xxhash64(id_column, text_column).alias("key"), F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line"))
         .join(shared, "line")
-        .groupBy("id")
+        .groupBy("key")
         .agg(F.collect_set("line").alias("drop"))
     )
     names = [c for c in documents.columns if c != "lines_removed"]
@@ -55,7 +55,7 @@ def remove_shared_lines(
     changed = F.col("drop").isNotNull()
     cleaned = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(f"row.`{text_column}`"))
     removed = F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long")
-    result = whole.join(hits, F.col(f"row.`{id_column}`") == F.col("id"), "left").select(
+    result = whole.join(hits, F.xxhash64(f"row.`{id_column}`", f"row.`{text_column}`") == F.col("key"), "left").select(
         "row", cleaned.alias("cleaned"), removed.alias("removed")
     )
     return result.select(

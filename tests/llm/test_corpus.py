@@ -246,7 +246,9 @@ def test_shared_lines_go_and_columns_stay(spark):
     rows = remove_shared_lines(frame).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == [f"\nown {i}" if i < 24 else None for i in range(25)] + ["own 1", ""]
     assert rows[0]["bucket"] == "x" and rows[0]["lines_removed"] == 1
-    clashing = frame.selectExpr("*", "'kept' AS id", "'kept' AS `drop`", "'kept' AS line", "'kept' AS row", "9 AS lines_removed")
+    without_ids = remove_shared_lines(frame.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.lit(7)))).collect()
+    assert Counter(r["text"] for r in without_ids) == Counter(r["text"] for r in rows)
+    clashing = frame.selectExpr("*", "'kept' AS id", "'kept' AS key", "'kept' AS `drop`", "'kept' AS line", "'kept' AS row", "9 AS lines_removed")
     again = remove_shared_lines(clashing).orderBy("doc_id").collect()
     assert [r["text"] for r in again] == [r["text"] for r in rows] and again[0]["lines_removed"] == 1
     assert {again[0][c] for c in ("id", "drop", "line", "row")} == {"kept"}
