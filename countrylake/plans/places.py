@@ -52,7 +52,8 @@ def _cube(km: float) -> list[Column]:
 def near(sites: DataFrame, events: DataFrame, km: float) -> DataFrame:
     """Pairs of a site and an event at most ``km`` apart on the sphere, with their distance ``km``.
 
-    Both need ``latitude`` and ``longitude``, which the result has of the site.
+    Both need ``latitude`` and ``longitude``, which the result has of the site.  The cubes are many times the rows that
+    Spark expects from the size of the inputs, so they are merged and never broadcast.
     """
     axes = ["_x", "_y", "_z"]
     around = sites
@@ -62,7 +63,7 @@ def near(sites: DataFrame, events: DataFrame, km: float) -> DataFrame:
     cubes = cubes.withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
     a, b = F.radians("latitude"), F.radians("_lat")
     half = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin(F.radians(F.col("_lon") - F.col("longitude")) / 2) ** 2
-    pairs = around.join(cubes, axes).withColumn("km", 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+    pairs = around.join(cubes.hint("merge"), axes).withColumn("km", 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
     return pairs.where(F.col("km") <= km).drop(*axes, "_lat", "_lon")
 
 

@@ -9,7 +9,7 @@ from rowsets import assert_same_rows
 
 from countrylake import jobs
 from countrylake.oracles import ORACLES, SITE_EXPOSURE_SQL
-from countrylake.plans.places import site_exposure
+from countrylake.plans.places import near, site_exposure
 
 JOBS = {
     "seed_dimension": jobs.seed_dimension,
@@ -97,3 +97,10 @@ def test_places_near_poles_and_the_180th_meridian(spark):
     rows = {r["latitude"]: tuple(r)[2:] for r in site_exposure(sites, events, incidents).collect()}
     assert rows[0.0][:2] == (1, 5.0) and rows[0.0][3] == 2 and 22 < rows[0.0][2] < 23
     assert rows[89.95][:2] == (1, None) and rows[89.95][3] == 0 and len(rows) == 2
+
+
+def test_cubes_around_sites_are_not_broadcast(spark):
+    sites = spark.range(5).selectExpr("id + 0D AS latitude", "id + 1D AS longitude")
+    pairs = near(sites, sites, 100)
+    assert pairs.count() == 5
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
