@@ -97,6 +97,13 @@ def test_changed_rows_pair_copies_off(spark):
     assert found == Counter({("added", *r): n for r, n in (count[1] - count[0]).items()}) + Counter({("removed", *r): n for r, n in (count[0] - count[1]).items()})
 
 
+def test_changed_rows_broadcast_nothing(spark):
+    old, new = (spark.range(n).selectExpr("id AS n", "repeat('x', 100) AS s") for n in (50, 60))
+    changes = changed_rows(old, new)
+    assert changes.groupBy("change").count().collect() == [("added", 10)]
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_of_a_refresh_are_kept(spark, warehouse):
     layout, inputs, _ = warehouse
     earlier, quakes = table_versions(spark, layout), inputs["quake_feed"]
