@@ -24,7 +24,7 @@ from countrylake.llm.licences import license_report
 from countrylake.llm.mixing import mix_sources
 from countrylake.llm.packing import _encoders, best_fit, default_vocabulary, pack_documents
 from countrylake.llm.personal import _proposed, certain_spans, find_personal_data, train_personal_data_model
-from countrylake.llm.quality import score_quality, train_quality_model
+from countrylake.llm.quality import fit_quality_model, score_quality, text_statistics, train_quality_model
 from countrylake.llm.vectors import near_duplicate_vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, bucket string"
@@ -331,6 +331,15 @@ def test_models_learn_and_handle_odd_texts(spark):
     assert rows[1]["score"] >= 0.7 > rows[2]["score"] and 0 <= rows[0]["score"] <= 1
 
 
+def test_quality_learns_from_every_label(spark):
+    texts = [f"A plain sentence about matter number {i}." for i in range(5900)] + [f"@@@ ### $$$ {i} %%%" for i in range(100)]  # made up
+    frame = documents(spark, texts)
+    labels = frame.select("doc_id", F.col("text").startswith("A").cast("int").alias("quality"))
+    model = fit_quality_model(frame, labels)
+    assert np.allclose(model.centre, text_statistics(texts).mean(axis=0), atol=1e-6)
+    assert {r["text"] for r in score_quality(frame, model).where("score < 0.7").collect()} == set(texts[5900:])
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
     no_vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
