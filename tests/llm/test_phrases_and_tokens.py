@@ -12,9 +12,11 @@ from collections import Counter
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from countrylake.llm import collocations as phrases
 from countrylake.llm import ngrams
 from countrylake.llm.bpe import PATTERN, Vocabulary, encode_documents, multilingual_vocabulary, pre_tokens
 from countrylake.llm.collocations import _SCORE, collocations
@@ -147,6 +149,26 @@ def test_collocations_match_plain_counts(spark, slots, shards):
     assert set(map(tuple, rows)) == best_phrases(texts, ("en", None, "de"), 10, 40) and len(rows) > 60
 
 
+@pytest.mark.parametrize("held", [1 << 25, 1 << 18])
+def test_frequent_phrases_are_sent_packed(monkeypatch, held):
+    monkeypatch.setattr(phrases, "_HELD", held, raising=False)  # with the smaller one, a task sends its phrases in several turns
+    monkeypatch.setattr(phrases, "_SLICE", 1 << 15)
+    draw = random.Random(4)
+    texts = [" ".join(f"wört{draw.randint(0, 400)}" for _ in range(200)) for _ in range(150)]
+    langs = ["en", "de", "en"] * 50
+    counted = Counter()
+    for lang, words in zip(langs, map(str.split, texts), strict=True):
+        counted.update((lang, " ".join(words[i : i + k]), k) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+        counted[lang, "", 0] += len(words)
+    everything = np.full(1 << 14, 255, np.uint8)  # all phrases look frequent
+    sent = list(phrases._frequent_phrases(everything, 2, 3)(iter([pa.RecordBatch.from_pydict({"lang": langs, "text": texts})])))
+    assert sum(batch.nbytes for batch in sent) < sum(len(phrase.encode()) for _, phrase, _ in counted) / 2
+    rows = pa.Table.from_batches(sent).sort_by([("part", "ascending"), ("lang", "ascending")])
+    found = [row for batch in phrases._total(2)(iter(rows.to_batches(max_chunksize=100))) for row in batch.to_pylist()]
+    expected = {(*key, n) for key, n in counted.items() if n >= 2}
+    assert {tuple(row.values()) for row in found} == expected and len(found) == len(expected)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     draw = random.Random(2)
     rows = []
